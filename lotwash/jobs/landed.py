@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwash.config import CELL_COLUMNS, CELL_TO_TYPED, CRITICAL_CELLS, CRITICAL_HEADERS
+from lotwash.config import CELL_COLUMNS, CELL_TO_TYPED, CRITICAL_CELLS, CRITICAL_HEADERS, RAW_HEADERS
 from lotwash.functions.parsing import is_missing, parse_count, parse_number, parse_year
+from lotwash.jobs import duck
 from lotwash.jobs.params import AS_OF_YEAR, PAGE_ROWS, RUN_TS, SCHEDULE_CUTOFF, SEED
 from lotwash.operators import analytics as an
 from lotwash.operators import noise
@@ -196,3 +197,103 @@ def pad_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
     out = noise.pad_whitespace(_landed(spark, data_dir), _keys(), CELL_COLUMNS, 0.05, "  ", SEED)
     return out.select(*KEYS, *CELL_COLUMNS)
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over a view named listing_rows) stating what the jobs above
+# return, for tests.
+# ---------------------------------------------------------------------------
+
+_CELL_HEADERS = list(zip(CRITICAL_CELLS, CRITICAL_HEADERS))
+
+_RAW_COUNTS = f"""(SELECT count(*) AS rows,
+    {", ".join(f"count(*) FILTER (WHERE {duck.is_missing(c)}) AS m_{c}" for c in CRITICAL_CELLS)},
+    count(*) FILTER (WHERE {duck.has_four_digits('year_cell')}) AS cov
+  FROM listing_rows) s"""
+
+CHECK_MIN_ROWS_SQL = duck.report_row(None, "check_min_rows", None, "rows", 100,
+                                     duck.status_below("rows", 100), _RAW_COUNTS)
+
+CHECK_MISSING_RATE_SQL = "\nUNION ALL\n".join(
+    duck.report_row(None, "check_missing_rate", h, duck.share(f"m_{c}", "rows"), 0.5,
+                    duck.status_above(duck.share(f"m_{c}", "rows"), 0.5), _RAW_COUNTS)
+    for c, h in _CELL_HEADERS)
+
+CHECK_PATTERN_COVERAGE_SQL = duck.report_row(
+    None, "check_pattern_coverage", "YEAR ", duck.share("cov", "rows"), 0.5,
+    duck.status_below(duck.share("cov", "rows"), 0.5), _RAW_COUNTS)
+
+RAW_LISTING_VALIDATION_SQL = "\nUNION ALL\n".join(
+    [duck.report_row(1, "check_min_rows", None, "rows", 100, duck.status_below("rows", 100), _RAW_COUNTS)]
+    + [duck.report_row(2 + i, "check_required_columns", h, "1", 1, "'pass'", _RAW_COUNTS)
+       for i, h in enumerate(RAW_HEADERS)]
+    + [duck.report_row(10, "check_duplicate_headers", None, "0", 0, "'pass'", _RAW_COUNTS)]
+    + [duck.report_row(11 + i, "check_missing_rate", h, duck.share(f"m_{c}", "rows"), 0.5,
+                       duck.status_above(duck.share(f"m_{c}", "rows"), 0.5), _RAW_COUNTS)
+       for i, (c, h) in enumerate(_CELL_HEADERS)]
+    + [duck.report_row(16, "check_pattern_coverage", "YEAR ", duck.share("cov", "rows"), 0.5,
+                       duck.status_below(duck.share("cov", "rows"), 0.5), _RAW_COUNTS)])
+
+RENAME_COLUMNS_SQL = """SELECT source_file, line_no, landed_at, make_cell AS car_make,
+    model_cell AS model_name, year_cell AS year, price_cell AS price_usd,
+    mileage_cell AS mileage_km, colour_cell AS color, fuel_cell AS fuel_type,
+    owners_cell AS num_owners FROM listing_rows"""
+
+CLEAN_LISTINGS_SQL = duck.CLEAN_LISTINGS
+
+CURATE_LISTINGS_SQL = duck.CURATE_LISTINGS
+
+CUTOFF_BY_AUDIT_TIME_SQL = (f"SELECT * FROM ({duck.CURATE_LISTINGS}) c "
+                            "WHERE audit_timestamp >= TIMESTAMPTZ '2020-01-01 00:00:00+00'")
+
+CUTOFF_BY_LISTING_DATE_SQL = (f"SELECT * FROM ({duck.CURATE_LISTINGS}) c "
+                              "WHERE listing_date >= DATE '2020-01-01'")
+
+_MAKE_SUMMARY_OVER = """SELECT car_make, count(*) AS total_listings, avg(price_usd) AS avg_price,
+    sum(CAST(mileage_km AS DOUBLE)) AS total_mileage, stddev_samp(price_usd) AS price_stddev,
+    max(mileage_km) AS max_mileage, min(price_usd) AS min_price FROM ({rows}) r GROUP BY car_make"""
+
+USABLE_PRICE_BY_MAKE_SQL = _MAKE_SUMMARY_OVER.format(rows=duck.CURATE_LISTINGS)
+
+MISSING_MARKER_FLAGS_SQL = f"""SELECT source_file, line_no, landed_at,
+    {duck.is_missing('make_cell')} AS make_missing, {duck.is_missing('model_cell')} AS model_missing,
+    {duck.is_missing('year_cell')} AS year_missing, {duck.is_missing('price_cell')} AS price_missing,
+    {duck.is_missing('mileage_cell')} AS mileage_missing FROM listing_rows"""
+
+PARSE_YEAR_SQL = (f"SELECT source_file, line_no, landed_at, year_cell AS raw, "
+                  f"{duck.parse_year('year_cell')} AS year FROM listing_rows")
+PARSE_PRICE_SQL = (f"SELECT source_file, line_no, landed_at, price_cell AS raw, "
+                   f"{duck.parse_number('price_cell')} AS price_usd FROM listing_rows")
+PARSE_MILEAGE_SQL = (f"SELECT source_file, line_no, landed_at, mileage_cell AS raw, "
+                     f"{duck.parse_number('mileage_cell')} AS mileage_km FROM listing_rows")
+PARSE_OWNERS_SQL = (f"SELECT source_file, line_no, landed_at, owners_cell AS raw, "
+                    f"{duck.parse_count('owners_cell')} AS num_owners FROM listing_rows")
+
+_SUMMARY_INPUT = f"""SELECT make_cell AS car_make, {duck.parse_year('year_cell')} AS year,
+    {duck.parse_number('price_cell')} AS price_usd, {duck.parse_number('mileage_cell')} AS mileage_km
+    FROM listing_rows"""
+
+MAKE_SUMMARY_SQL = _MAKE_SUMMARY_OVER.format(rows=_SUMMARY_INPUT)
+
+MAKE_YEAR_SUMMARY_SQL = f"""SELECT car_make, year, count(*) AS cnt, avg(price_usd) AS avg_price
+    FROM ({_SUMMARY_INPUT}) r GROUP BY car_make, year"""
+
+MAKE_YEAR_BY_COUNT_SQL = MAKE_YEAR_SUMMARY_SQL + " ORDER BY cnt DESC"
+
+UNPARSED_VALUE_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT {duck.q(c)} AS column_name, {c} AS raw_value, count(*) AS rows FROM listing_rows
+    WHERE NOT {duck.is_missing(c)} AND {parse(c)} IS NULL GROUP BY {c}"""
+    for c, parse in [("year_cell", duck.parse_year), ("price_cell", duck.parse_number),
+                     ("mileage_cell", duck.parse_number), ("owners_cell", duck.parse_count)])
+
+PER_FILE_GATE_OUTCOMES_SQL = f"""
+WITH s AS (
+  SELECT source_file, landed_at, count(*) AS rows,
+    {", ".join(f"{duck.share(f'count(*) FILTER (WHERE {duck.is_missing(c)})', 'count(*)')} AS {n}"
+               for c, n in zip(CRITICAL_CELLS, ["make_missing", "model_missing", "year_missing",
+                                                "price_missing", "mileage_missing"]))},
+    {duck.share(f"count(*) FILTER (WHERE {duck.has_four_digits('year_cell')})", "count(*)")} AS year_coverage
+  FROM listing_rows GROUP BY source_file, landed_at)
+SELECT *, CASE WHEN rows < 100 OR year_coverage < 0.5 OR make_missing > 0.5 OR model_missing > 0.5
+  OR year_missing > 0.5 OR price_missing > 0.5 OR mileage_missing > 0.5 THEN 'fail' ELSE 'pass' END
+  AS verdict FROM s"""

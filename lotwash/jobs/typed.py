@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lotwash.config import CRITICAL_TYPED, DEFAULT_THRESHOLDS, SOFT_KEY, TYPED_COLUMNS, NoiseRates
 from lotwash.functions.derive import first_of_january, linear_features, lowercase, per_year, run_instant
+from lotwash.jobs import duck
 from lotwash.jobs.params import AS_OF_YEAR, RUN_TS, SEED
 from lotwash.operators import analytics as an
 from lotwash.operators import noise
@@ -165,3 +166,98 @@ def vary_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     out = noise.vary_formats(_typed(spark, data_dir), [F.col(ID)], SEED)
     return out.select(ID, "year", "price_usd", "mileage_km", "num_owners",
                       "year_text", "price_text", "mileage_text", "owners_text")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over a view named typed_listings) stating what the jobs above
+# return, for tests.
+# ---------------------------------------------------------------------------
+
+_TYPED_COUNTS = f"""(SELECT count(*) AS total_rows,
+    count(*) FILTER (WHERE car_make IS NULL) AS null_car_make,
+    count(*) FILTER (WHERE model_name IS NULL) AS null_model_name,
+    count(*) FILTER (WHERE year IS NULL) AS null_year,
+    count(*) FILTER (WHERE price_usd IS NULL) AS null_price_usd,
+    count(*) FILTER (WHERE mileage_km IS NULL) AS null_mileage_km,
+    count(*) FILTER (WHERE year IS NOT NULL AND (year < 1990 OR year > {AS_OF_YEAR})) AS bad_years,
+    count(*) FILTER (WHERE price_usd < 0) AS negative_prices,
+    (SELECT count(*) FROM (SELECT DISTINCT car_make, model_name, year FROM typed_listings) d)
+      AS distinct_keys
+  FROM typed_listings) s"""
+
+
+def _null_rate_rows(first_position: int | None) -> list[str]:
+    out = []
+    for i, c in enumerate(CRITICAL_TYPED):
+        obs = duck.share(f"null_{c}", "total_rows")
+        pos = None if first_position is None else first_position + i
+        out.append(duck.report_row(pos, "check_null_rate", c, obs, 0.5, duck.status_above(obs, 0.5),
+                                   _TYPED_COUNTS))
+    return out
+
+
+def _range_row(position: int | None) -> str:
+    obs = duck.share("bad_years", "total_rows")
+    return duck.report_row(position, "check_range_rate", "year", obs, 0.1, duck.status_above(obs, 0.1),
+                           _TYPED_COUNTS)
+
+
+def _non_negative_row(position: int | None) -> str:
+    return duck.report_row(position, "check_non_negative", "price_usd", "negative_prices", 0,
+                           duck.status_above("negative_prices", 0), _TYPED_COUNTS)
+
+
+def _duplicate_row(position: int | None) -> str:
+    obs = "(total_rows - distinct_keys)"
+    return duck.report_row(position, "check_duplicate_keys", None, obs, 0,
+                           f"CASE WHEN {obs} > 0 THEN 'warn' ELSE 'pass' END", _TYPED_COUNTS)
+
+
+CHECK_NULL_RATE_SQL = "\nUNION ALL\n".join(_null_rate_rows(None))
+CHECK_RANGE_RATE_SQL = _range_row(None)
+CHECK_NON_NEGATIVE_SQL = _non_negative_row(None)
+CHECK_DUPLICATE_KEYS_SQL = _duplicate_row(None)
+
+TYPED_LISTING_GATE_SQL = "\nUNION ALL\n".join(
+    [duck.report_row(1, "check_min_rows", None, "total_rows", 100, duck.status_below("total_rows", 100),
+                     _TYPED_COUNTS)]
+    + [duck.report_row(2 + i, "check_required_columns", c, "1", 1, "'pass'", _TYPED_COUNTS)
+       for i, c in enumerate(CRITICAL_TYPED)]
+    + _null_rate_rows(7) + [_range_row(12), _non_negative_row(13), _duplicate_row(14)])
+
+TYPED_QUALITY_COUNTS_SQL = f"""SELECT total_rows, null_car_make AS null_make, null_model_name AS null_model,
+    null_year, null_price_usd AS null_price, null_mileage_km AS null_mileage, bad_years, negative_prices
+    FROM {_TYPED_COUNTS}"""
+
+CURATE_TYPED_LISTINGS_SQL = duck.curated_from("SELECT * FROM typed_listings", "listing_id")
+
+LOWERCASE_COLOR_SQL = "SELECT listing_id, lower(color) AS color FROM typed_listings"
+
+DISTANCE_PER_YEAR_SQL = (f"SELECT listing_id, {duck.per_year('mileage_km', 'year')} AS total_miles_per_year "
+                         "FROM typed_listings")
+
+LINEAR_PRICE_FEATURES_SQL = "SELECT listing_id, " + ", ".join(
+    f"CAST(price_usd AS DOUBLE) * {i} + CAST(mileage_km AS DOUBLE) AS derived_{i}" for i in range(5)
+) + " FROM typed_listings"
+
+LISTING_DATE_STAMP_SQL = (f"SELECT listing_id, {duck.RUN_TS_SQL} AS audit_timestamp, "
+                          "make_date(year, 1, 1) AS listing_date FROM typed_listings")
+
+DROP_INCOMPLETE_SQL = """SELECT * FROM typed_listings WHERE car_make IS NOT NULL AND model_name IS NOT NULL
+    AND year IS NOT NULL AND price_usd IS NOT NULL AND mileage_km IS NOT NULL"""
+
+FILTER_YEAR_RANGE_SQL = f"SELECT * FROM typed_listings WHERE year BETWEEN 1990 AND {AS_OF_YEAR}"
+
+FILTER_PRICE_RANGE_SQL = "SELECT * FROM typed_listings WHERE price_usd BETWEEN 500 AND 200000"
+
+REPLICATE_LISTINGS_SQL = "SELECT t.* FROM typed_listings t, range(2000) r"
+
+RANDOM_DIMENSION_CROSS_SQL = "SELECT t.* FROM typed_listings t, range(100) r"
+
+SAME_MAKE_PAIR_COUNT_SQL = """SELECT CAST(coalesce(sum(n * n), 0) AS BIGINT) AS pairs FROM
+    (SELECT count(*) AS n FROM typed_listings WHERE car_make IS NOT NULL GROUP BY car_make) g"""
+
+DISTINCT_MAKE_MODEL_YEAR_SQL = "SELECT DISTINCT car_make, model_name, year FROM typed_listings"
+
+DUPLICATE_KEY_GROUPS_SQL = """SELECT car_make, model_name, year, count(*) AS rows FROM typed_listings
+    GROUP BY car_make, model_name, year HAVING count(*) > 1"""
