@@ -8,6 +8,8 @@ cluster layout and after any task retry. Rows with equal keys draw equal values.
 
 from __future__ import annotations
 
+import bisect
+import json
 import math
 from collections.abc import Sequence
 
@@ -87,16 +89,32 @@ def binomial_cdf(n: int, p: float, tail: float = 1e-16) -> tuple[int, list[float
     return lo, cdf
 
 
-def binomial(u: Column, n: int, p: float) -> Column:
+def _array_literal(values: list, element_type: str) -> Column:
+    """An array constant from one string literal, folded once at planning time."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+
+
+def binomial(u: Column, n: int, p: float, buckets: int = 4096) -> Column:
     """Inverse-CDF draw of Binomial(n, p) from a uniform column u, as bigint.
 
     The number of successes among n independent trials of chance p, drawn in one
-    step instead of n; the result has the exact binomial distribution up to tails
-    below 1e-16.
+    step instead of n; exact up to tails below 1e-16. u picks one of `buckets` equal
+    slices of [0, 1); a table gives the smallest and largest outcome in each slice,
+    and only when they differ are the few CDF steps inside the slice compared with u.
     """
     lo, cdf = binomial_cdf(n, p)
     if len(cdf) == 1:
         return F.lit(lo).cast("bigint")
-    table = F.array(*[F.lit(float(c)) for c in cdf[:-1]])
-    below = F.size(F.filter(table, lambda c: c < u))
-    return (F.lit(lo) + below).cast("bigint")
+
+    def outcome(x: float) -> int:
+        return lo + bisect.bisect_left(cdf, x)
+
+    first = [outcome(b / buckets) for b in range(buckets)]
+    last = [outcome((b + 1) / buckets) for b in range(buckets)]
+    slot = F.floor(u * F.lit(float(buckets))).cast("int") + F.lit(1)
+    a = F.element_at(_array_literal(first, "int"), slot)
+    z = F.element_at(_array_literal(last, "int"), slot)
+    steps = F.slice(_array_literal([float(c) for c in cdf], "double"), a - F.lit(lo - 1),
+                    F.greatest(z - a, F.lit(1)))
+    inside = F.size(F.filter(steps, lambda c: c < u))
+    return F.when(a == z, a).otherwise(a + inside).cast("bigint")

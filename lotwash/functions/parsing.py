@@ -17,13 +17,19 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _nonempty(c: Column) -> Column:
+    # An empty string is NULL before any cast: a failed cast costs far more than the
+    # comparison, and most unparsable cells end up empty here.
+    return F.nullif(c, F.lit(""))
+
+
 def parse_year(c: Column | str) -> Column:
     """First run of four ASCII digits, as an int; NULL when there is none.
 
     '2015 model', 'MY2015' and '2015/16' give 2015; '15', "'15" and full-width digits
     give NULL. No range check.
     """
-    return F.regexp_extract(_col(c), r"([0-9]{4})", 1).try_cast("int")
+    return _nonempty(F.regexp_extract(_col(c), r"([0-9]{4})", 1)).try_cast("int")
 
 
 def parse_number(c: Column | str) -> Column:
@@ -32,12 +38,12 @@ def parse_number(c: Column | str) -> Column:
     Units and currency signs are dropped, never converted: '45k' is 45, '-500' is 500,
     '62150.4 miles' is 62150.4 rounded to 32 bits. A lone dot or two dots give NULL.
     """
-    return F.regexp_replace(_col(c), r"[^0-9.]", "").try_cast("float")
+    return _nonempty(F.regexp_replace(_col(c), r"[^0-9.]", "")).try_cast("float")
 
 
 def parse_count(c: Column | str) -> Column:
     """First run of ASCII digits as a 32-bit int; NULL without digits or on overflow."""
-    return F.regexp_extract(_col(c), r"([0-9]+)", 1).try_cast("int")
+    return _nonempty(F.regexp_extract(_col(c), r"([0-9]+)", 1)).try_cast("int")
 
 
 def strip_whitespace(c: Column | str) -> Column:

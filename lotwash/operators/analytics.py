@@ -117,13 +117,15 @@ def weighted_skew_parts(df: DataFrame, keys: Sequence[Column | str], copies: int
     """Each source row as at most two weighted parts: `weight` copies under the hot make
     and the rest under its own make. Weights are Binomial(copies, p) draws keyed by the
     row, so the parts describe the copies exactly as n independent trials would."""
-    hot_copies = binomial(uniform(seed, "skew_copies", keys), copies, p)
     others = [c for c in df.columns if c != make]
+    drawn = (df.withColumn("_u", uniform(seed, "skew_copies", keys))
+             .withColumn("_hot_copies", binomial(F.col("_u"), copies, p)))
+    hot_copies = F.col("_hot_copies")
     parts = F.array(
         F.struct(F.lit(hot).alias(make), hot_copies.alias("weight")),
         F.struct(F.col(make).alias(make), (F.lit(copies) - hot_copies).alias("weight")),
     )
-    return (df.select(*others, F.inline(parts))
+    return (drawn.select(*others, F.inline(parts))
             .filter(F.col("weight") > 0))
 
 
