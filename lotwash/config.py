@@ -64,12 +64,12 @@ MISSING_TOKENS: tuple[str, ...] = ("", "n/a", "na", "null", "none", "#n/a", "-",
 # Markers that feeds write for a missing value (None is an empty CSV field).
 MISSING_MARKERS: tuple[str | None, ...] = (None, "", "N/A", "NA", "n/a", "#N/A", "null", "NULL", "-")
 
-# White space that surrounds cells: the characters Python's str.strip removes, which
-# covers spaces, tabs, no-break spaces and the other Unicode separators.
-WHITESPACE_CLASS = (
-    "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x85\\xA0\\u1680\\u2000-\\u200A"
-    "\\u2028\\u2029\\u202F\\u205F\\u3000]"
-)
+# White space that surrounds cells: every character Python's str.strip removes
+# (spaces, tabs, no-break spaces and the other Unicode separators), by that rule.
+WHITESPACE_CHARS: str = "".join(chr(c) for c in range(0x3001) if chr(c).isspace())
+
+# The same set as a Java regular-expression character class.
+WHITESPACE_CLASS = "[" + "".join(f"\\x{{{ord(ch):X}}}" for ch in WHITESPACE_CHARS) + "]"
 
 HOT_MAKE = "Toyota"
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lotwash.config import MISSING_TOKENS, WHITESPACE_CLASS
+from lotwash.config import MISSING_TOKENS, WHITESPACE_CHARS
 
 
 def _col(c: Column | str) -> Column:
@@ -48,8 +48,7 @@ def parse_count(c: Column | str) -> Column:
 
 def strip_whitespace(c: Column | str) -> Column:
     """Removes leading and trailing Unicode white space, keeping inner spaces."""
-    ws = WHITESPACE_CLASS
-    return F.regexp_replace(_col(c), f"^{ws}+|{ws}+$", "")
+    return F.btrim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def is_missing(c: Column | str, tokens: tuple[str, ...] = MISSING_TOKENS) -> Column:

@@ -3,12 +3,11 @@ jobs with. Each function returns SQL text for one expression over a column name.
 
 from __future__ import annotations
 
-from lotwash.config import MISSING_TOKENS
+from lotwash.config import MISSING_TOKENS, WHITESPACE_CLASS
 from lotwash.jobs.params import AS_OF_YEAR
 
-# The white space Python's str.strip removes, as an RE2 class.
-WS = (r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-      r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]")
+# The white space Python's str.strip removes, as a character class RE2 also reads.
+WS = WHITESPACE_CLASS
 
 RUN_TS_SQL = "TIMESTAMPTZ '2026-12-31 06:00:00+00'"
 
