@@ -60,7 +60,10 @@ def gated_feed_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files gated one by one; records of passing files curated and written by year."""
     batch = feeds.FeedBatch.of(_lines(spark, data_dir))
     base = work_path(spark, "gated_feed_etl", data_dir)
-    return gated_load(batch, f"{base}/curated", f"{base}/rejected_files", AS_OF_YEAR, RUN_TS)
+    try:
+        return gated_load(batch, f"{base}/curated", f"{base}/rejected_files", AS_OF_YEAR, RUN_TS)
+    finally:
+        batch.release()
 
 
 # ---------------------------------------------------------------------------

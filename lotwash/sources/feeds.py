@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,9 +61,15 @@ class FeedBatch:
 
     @classmethod
     def of(cls, lines: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> "FeedBatch":
-        # Counting header lines reads only the line_no column.
-        count = lines.filter(F.col("line_no") == 1).count()
-        return cls(lines, file_info(lines), count, broadcast_rows)
+        """Reads the header lines once (line_no = 1 is pushed into the scan, so row
+        groups holding no header are skipped) and keeps the small per-file table for
+        the joins that follow; lost blocks are recomputed from the lines."""
+        files = file_info(lines).persist(StorageLevel.MEMORY_AND_DISK)
+        return cls(lines, files, files.count(), broadcast_rows)
+
+    def release(self) -> None:
+        """Drops the kept per-file table."""
+        self.files.unpersist()
 
     def files_for_join(self) -> DataFrame:
         return bounded_broadcast(self.files, self.file_count, self.broadcast_rows)

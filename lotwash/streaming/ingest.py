@@ -70,10 +70,11 @@ def start_file_validation(spark: SparkSession, inbox: str, schema: StructType, r
 
     def validate_batch(lines: DataFrame, batch_id: int) -> None:
         lines.persist(StorageLevel.MEMORY_AND_DISK)
+        batch = FeedBatch.of(lines)
         try:
-            out = file_reports(FeedBatch.of(lines), th)
-            out.write.mode("overwrite").parquet(f"{reports}/batch_id={batch_id}")
+            file_reports(batch, th).write.mode("overwrite").parquet(f"{reports}/batch_id={batch_id}")
         finally:
+            batch.release()
             lines.unpersist()
         log.info("validated arrival batch %d", batch_id)
 
