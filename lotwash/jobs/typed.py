@@ -14,6 +14,7 @@ from lotwash.operators import noise
 from lotwash.operators import quality as q
 from lotwash.operators.rows import drop_incomplete, keep_between
 from lotwash.plans.listings import curate
+from lotwash.plans.synthetic import dirty_listing_cells
 from lotwash.sources.files import random_dimension, read_table
 
 TYPED = "typed_listings"
@@ -168,6 +169,17 @@ def vary_formats(spark: SparkSession, data_dir: str) -> DataFrame:
                       "year_text", "price_text", "mileage_text", "owners_text")
 
 
+def synthesize_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fresh listing drawn from the feed vocabularies and ranges for every listing id."""
+    return noise.synthesize_listings(_typed(spark, data_dir).select(ID), [F.col(ID)], SEED)
+
+
+def messy_listing_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dirty feed's eight raw cells for every listing id: drawn, formatted, blanked,
+    swapped, misplaced and padded as careless feeds are."""
+    return dirty_listing_cells(_typed(spark, data_dir).select(ID), [F.col(ID)], SEED)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, over a view named typed_listings) stating what the jobs above
 # return, for tests.

@@ -15,6 +15,25 @@ from pyspark.sql import functions as F
 from lotwash.config import MISSING_MARKERS
 from lotwash.functions.draws import chance, choice_index, pick, uniform_int
 
+# Vocabularies dealers' feeds draw listings from, spellings and case variants as the
+# feeds write them.
+MAKES = ("Toyota", "toyota", "TOYOTA", "Ford", "ford", "BMW", "bmw", "B.M.W", "Honda", "HONDA",
+         "Chevrolet", "chevy", "Nissan", "nissan", "Hyundai", "VW", "Volkswagen", "volkswagen", "Audi",
+         "AUDI")
+MODELS = ("Camry", "camry", "Corolla", "F-150", "f150", "F 150", "Civic", "civic", "Mustang", "mustang",
+          "Accord", "3 Series", "3series", "Elantra", "Golf", "A4", "Silverado", "silverado", "Altima",
+          "Sentra")
+COLORS = ("Red", "red", "RED", "Blue", "blue", "BLUE", "White", "white", "Black", "black", "Silver",
+          "silver", "SILVER", "Grey", "Gray", "gray", "Green", "green", "N/A", "unknown", "?", "")
+FUEL_TYPES = ("Petrol", "petrol", "PETROL", "Gasoline", "gasoline", "Gas", "Diesel", "diesel", "DIESEL",
+              "Electric", "electric", "EV", "Hybrid", "hybrid", "HYBRID", "plug-in hybrid", "Unknown", "")
+
+# Inclusive ranges of the drawn numbers: model year, price, mileage, owners.
+YEAR_RANGE = (1990, 2024)
+PRICE_RANGE = (2000, 95000)
+MILEAGE_RANGE = (0, 350000)
+OWNERS_RANGE = (1, 5)
+
 # Phrases a feed writes instead of a year; unrelated to the actual value.
 YEAR_WORDS = ("nineteen ninety five", "two thousand", "two thousand and five", "twenty ten",
               "twenty twenty")
@@ -109,12 +128,33 @@ def owner_formats(o: Column, word: Column) -> list[Column]:
             F.concat(s, F.lit(".0")), F.lit(None).cast("string"), F.lit("N/A"), F.concat(s, suffix)]
 
 
+def synthesize_listings(df: DataFrame, keys: Sequence[Column | str], seed: int = 42) -> DataFrame:
+    """Adds a freshly drawn listing to every row: car_make, model_name, color and
+    fuel_type uniform over the feed vocabularies; year, price_usd, mileage_km and
+    num_owners uniform over their inclusive ranges (as int, float, float, int)."""
+    def vocab(tag: str, words: Sequence[str]) -> Column:
+        return pick(seed, tag, keys, [F.lit(w) for w in words])
+
+    return df.withColumns({
+        "car_make": vocab("make", MAKES),
+        "model_name": vocab("model", MODELS),
+        "year": uniform_int(seed, "year", keys, *YEAR_RANGE).cast("int"),
+        "price_usd": uniform_int(seed, "price", keys, *PRICE_RANGE).cast("float"),
+        "mileage_km": uniform_int(seed, "mileage", keys, *MILEAGE_RANGE).cast("float"),
+        "color": vocab("color", COLORS),
+        "fuel_type": vocab("fuel", FUEL_TYPES),
+        "num_owners": uniform_int(seed, "owners", keys, *OWNERS_RANGE).cast("int"),
+    })
+
+
 def vary_formats(df: DataFrame, keys: Sequence[Column | str], seed: int = 42,
                  year: str = "year", price: str = "price_usd", mileage: str = "mileage_km",
-                 owners: str = "num_owners") -> DataFrame:
+                 owners: str = "num_owners", plain_year_share: float = 0.0) -> DataFrame:
     """Renders year, price, mileage and owners as text, each in a format drawn per value.
 
     Adds year_text, price_text, mileage_text and owners_text; NULL inputs stay NULL.
+    With plain_year_share, that share of years is written as plain digits and the rest
+    spread over all year formats.
     """
     y, p, m, o = F.col(year), F.col(price), F.col(mileage), F.col(owners)
     year_word = pick(seed, "year_word", keys, [F.lit(w) for w in YEAR_WORDS])
@@ -125,8 +165,12 @@ def vary_formats(df: DataFrame, keys: Sequence[Column | str], seed: int = 42,
         idx = choice_index(seed, tag, keys, len(formats))
         return F.when(value.isNotNull(), F.element_at(F.array(*formats), idx + F.lit(1)))
 
+    year_text = render(y, year_formats(y, year_word), "year_format")
+    if plain_year_share > 0:
+        year_text = F.when(y.isNotNull() & chance(seed, "year_plain", keys, plain_year_share),
+                           y.cast("string")).otherwise(year_text)
     return df.withColumns({
-        "year_text": render(y, year_formats(y, year_word), "year_format"),
+        "year_text": year_text,
         "price_text": render(p, price_formats(p), "price_format"),
         "mileage_text": render(m, mileage_formats(m), "mileage_format"),
         "owners_text": render(o, owner_formats(o, owner_word), "owner_format"),

@@ -98,3 +98,29 @@ def test_vary_formats_round_trip(spark):
     assert owners.filter(parse_count("owners_text") != F.col("num_owners")).count() == 0
     shares = out.groupBy("price_text").count()
     assert shares.count() > 10
+
+
+def test_synthesize_listings(spark):
+    out = noise.synthesize_listings(spark.range(N).withColumnRenamed("id", "k"), ["k"], seed=8)
+    stats = out.agg(F.min("year"), F.max("year"), F.min("price_usd"), F.max("price_usd"), F.min("num_owners"),
+                    F.max("num_owners"), F.countDistinct("car_make"), F.countDistinct("color")).first()
+    assert (stats[0], stats[1]) == (1990, 2024) and 2000 <= stats[2] and stats[3] <= 95000
+    assert (stats[4], stats[5]) == (1, 5)
+    assert stats[6] == len(noise.MAKES) and stats[7] == len(noise.COLORS)
+
+
+def test_dirty_cells_profiles(spark):
+    from lotwash.operators import quality as q
+    from lotwash.plans.synthetic import dirty_listing_cells
+    keys = spark.range(N).withColumnRenamed("id", "k")
+    harsh = dirty_listing_cells(keys, ["k"], seed=42, passing=False)
+    share = harsh.agg(F.avg(parse_year("year_cell").isNotNull().cast("double"))).first()[0]
+    # Three of seven year formats keep four digits and 7% of years are blanked: 39.9%.
+    assert abs(share - 3 / 7 * 0.93) < 0.015
+    assert harsh.filter(F.col("make_cell") == "").count() == 0
+    rep = {r["position"]: r["status"] for r in q.raw_gate(harsh).collect()}
+    assert rep[16] == "fail"
+    passing = dirty_listing_cells(keys, ["k"], seed=42, passing=True)
+    assert all(r["status"] == "pass" for r in q.raw_gate(passing).collect())
+    again = dirty_listing_cells(keys, ["k"], seed=42, passing=True)
+    assert passing.exceptAll(again).count() == 0
