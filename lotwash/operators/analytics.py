@@ -129,30 +129,45 @@ def weighted_skew_parts(df: DataFrame, keys: Sequence[Column | str], copies: int
             .filter(F.col("weight") > 0))
 
 
-def summarize_weighted_makes(parts: DataFrame, make: str = "car_make", price: str = "price_usd",
-                             mileage: str = "mileage_km", weight: str = "weight") -> DataFrame:
-    """summarize_makes over rows that each stand for `weight` identical copies.
-
-    Counts and sums are weighted; the sample standard deviation comes from the weighted
-    sum of squares; maxima and minima ignore weights.
-    """
+def weighted_moments(parts: DataFrame, keys: Sequence[str], price: str = "price_usd",
+                     mileage: str = "mileage_km", weight: str = "weight") -> DataFrame:
+    """Additive per-group moments of rows that each stand for `weight` identical copies:
+    total_listings, _n (copies with a price), _sx, _sxx (weighted price sums),
+    total_mileage, max_mileage, min_price. Groups of these roll up exactly."""
     w = F.col(weight).cast("double")
     x = F.col(price).cast("double")
     m = F.col(mileage).cast("double")
-    wx = F.when(x.isNotNull(), w)
-    agg = parts.groupBy(make).agg(
+    return parts.groupBy(*keys).agg(
         F.sum(F.col(weight)).cast("bigint").alias("total_listings"),
-        F.sum(wx).alias("_n"),
+        F.sum(F.when(x.isNotNull(), w)).alias("_n"),
         F.sum(w * x).alias("_sx"),
         F.sum(w * x * x).alias("_sxx"),
         F.sum(w * m).alias("total_mileage"),
         F.max(mileage).alias("max_mileage"),
         F.min(price).alias("min_price"),
     )
+
+
+def roll_up_moments(moments: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """weighted_moments of coarser groups, from those of finer ones."""
+    return moments.groupBy(*keys).agg(
+        F.sum("total_listings").cast("bigint").alias("total_listings"),
+        F.sum("_n").alias("_n"),
+        F.sum("_sx").alias("_sx"),
+        F.sum("_sxx").alias("_sxx"),
+        F.sum("total_mileage").alias("total_mileage"),
+        F.max("max_mileage").alias("max_mileage"),
+        F.min("min_price").alias("min_price"),
+    )
+
+
+def finish_moments(moments: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The make summary's columns from moments: the mean and the sample standard
+    deviation (from the weighted sum of squares) of price, NULL below two copies."""
     n, sx, sxx = F.col("_n"), F.col("_sx"), F.col("_sxx")
     var = F.greatest((sxx - sx * sx / n) / (n - F.lit(1.0)), F.lit(0.0))
-    return agg.select(
-        make,
+    return moments.select(
+        *keys,
         "total_listings",
         F.try_divide(sx, n).alias("avg_price"),
         "total_mileage",
@@ -162,14 +177,19 @@ def summarize_weighted_makes(parts: DataFrame, make: str = "car_make", price: st
     )
 
 
+def summarize_weighted_makes(parts: DataFrame, make: str = "car_make", price: str = "price_usd",
+                             mileage: str = "mileage_km", weight: str = "weight") -> DataFrame:
+    """summarize_makes over rows that each stand for `weight` identical copies.
+
+    Counts and sums are weighted; the sample standard deviation comes from the weighted
+    sum of squares; maxima and minima ignore weights.
+    """
+    return finish_moments(weighted_moments(parts, [make], price, mileage, weight), [make])
+
+
 def weighted_pair_count(summary: DataFrame, make: str = "car_make",
                         count_col: str = "total_listings") -> DataFrame:
     """Self-join pair count from per-make counts (non-NULL makes only)."""
     n = F.col(count_col).cast("decimal(38,0)")
     return summary.filter(F.col(make).isNotNull()).agg(
         F.coalesce(F.sum(n * n), F.lit(0)).cast("decimal(38,0)").alias("pairs"))
-
-
-def weighted_make_year_groups(parts: DataFrame, make: str = "car_make", year: str = "year") -> DataFrame:
-    """Number of (make, year) groups among the copies, as `groups`."""
-    return parts.select(make, year).distinct().agg(F.count(F.lit(1)).alias("groups"))

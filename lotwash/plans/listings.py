@@ -166,11 +166,17 @@ def skewed_make_summary(landed: DataFrame, settings: AnalyticsSettings = DEFAULT
 def run_analytics(landed: DataFrame, summary_path: str,
                   settings: AnalyticsSettings = DEFAULT_ANALYTICS) -> AnalyticsResult:
     """The skew study: writes the per-make summary as one file and logs the pair count
-    and the number of make and year groups among the copies."""
-    with an.materialized(skewed_parts(landed, settings)) as parts:
-        summary = an.summarize_weighted_makes(parts)
+    and the number of make and year groups among the copies.
+
+    One aggregation of the weighted copies by make and year feeds everything: its
+    rows are the make and year groups, and it rolls up exactly into the make summary.
+    Only that small table is kept between the two uses.
+    """
+    by_make_year = an.weighted_moments(skewed_parts(landed, settings), ["car_make", "year"])
+    with an.materialized(by_make_year) as moments:
+        summary = an.finish_moments(an.roll_up_moments(moments, ["car_make"]), ["car_make"])
         write_single_file(summary, summary_path)
-        groups = an.weighted_make_year_groups(parts).first()["groups"]
+        groups = moments.count()
     written = landed.sparkSession.read.parquet(summary_path)
     pairs = an.weighted_pair_count(written).first()["pairs"]
     log.info("make self-join pairs over the copies: %s", pairs)
