@@ -48,6 +48,21 @@ def clean(df: DataFrame) -> DataFrame:
     return type_columns(rename_columns(df, CELL_TO_TYPED))
 
 
+def evaluate_once(df: DataFrame, columns: list[str]) -> DataFrame:
+    """df with the given columns computed once per row, before any later filter.
+
+    Catalyst pushes a filter below the projection that computes its columns and inlines
+    their expressions, once per predicate; for parsed columns that repeats every regular
+    expression two or three times per row. Emitting the columns from a one-row generator
+    keeps filters on them above it, while filters on other columns still reach the scan.
+    """
+    if not columns:
+        return df
+    others = [c for c in df.columns if c not in columns]
+    row = F.struct(*[F.col(c) for c in columns])
+    return df.select(*others, F.inline(F.array(row))).select(*df.columns)
+
+
 def curate(df: DataFrame, as_of_year: int, run_ts: dt.datetime | None = None,
            cutoff: str | None = None, th: Thresholds = DEFAULT_THRESHOLDS,
            cutoff_column: str = "audit_timestamp") -> DataFrame:
@@ -59,7 +74,11 @@ def curate(df: DataFrame, as_of_year: int, run_ts: dt.datetime | None = None,
     """
     if cutoff is not None:
         parse_cutoff(cutoff)
-    kept = drop_incomplete(df, CRITICAL_TYPED)
+    ranged = ("year", "price_usd")
+    present = [c for c in CRITICAL_TYPED if c in df.columns]
+    kept = evaluate_once(df, [c for c in present if c in ("year", "price_usd", "mileage_km")])
+    # A range check drops NULL itself, so the ranged columns need no separate NULL check.
+    kept = drop_incomplete(kept, [c for c in present if c not in ranged])
     kept = keep_between(kept, "year", th.year_floor, as_of_year)
     kept = keep_between(kept, "price_usd", th.price_floor, th.price_ceiling)
     out = kept.withColumns({
