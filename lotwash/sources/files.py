@@ -14,13 +14,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def read_csv(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, columns: list[str] | None = None,
+             multi_line: bool = False) -> DataFrame:
     """Headered CSV as strings, cell and header padding kept, doubled quotes decoded.
 
     With `columns`, the file's header is skipped and the columns are named by position.
-    Works on any Hadoop-compatible path; large files are split across tasks.
+    Works on any Hadoop-compatible path; large files are split across tasks unless
+    multi_line is set, which reads quoted line breaks inside cells but reads each file
+    in one task.
     """
     reader = (spark.read
+              .option("multiLine", multi_line)
               .option("header", True)
               .option("inferSchema", False)
               .option("escape", '"')
