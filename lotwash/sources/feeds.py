@@ -106,3 +106,30 @@ def csv_scan(batch: FeedBatch) -> DataFrame:
     position = (F.col("pos") + 1).cast("int")
     return exploded.select("file_path", "line_no", position.alias("position"), "column_name",
                            field_at(F.col("fields"), position).alias("value"))
+
+
+def lines_from_files(spark, path: str) -> DataFrame:
+    """Dropped CSV files under path as lines: (file_path, line_no, landed_at, line).
+
+    Files are split and read in parallel like any text input. landed_at is the file's
+    modification time. line_no is 1 for each file's first line and grows with the
+    line's position after it: the split's byte offset plus the line's index inside the
+    split, which is unique and ordered within the file without gathering a file into
+    one task; numbers after the first line may have gaps. The text reader removes a
+    UTF-8 byte-order mark at the start of a file.
+    """
+    text = spark.read.text(path)
+    lines = (text
+             .select(F.col("value").alias("line"),
+                     F.col("_metadata.file_path").alias("file_path"),
+                     F.col("_metadata.file_block_start").alias("block_start"),
+                     F.col("_metadata.file_modification_time").alias("landed_at"),
+                     F.monotonically_increasing_id().alias("_order")))
+    # The first order number of each split: one row per split. The files Spark listed
+    # bound the split count for inputs of files under a block each; larger inputs get a
+    # shuffle join instead of a broadcast.
+    starts = lines.groupBy("file_path", "block_start").agg(F.min("_order").alias("_first"))
+    side = bounded_broadcast(starts, len(text.inputFiles()))
+    numbered = lines.join(side, ["file_path", "block_start"])
+    line_no = F.col("block_start") + F.col("_order") - F.col("_first") + F.lit(1)
+    return numbered.select("file_path", line_no.cast("bigint").alias("line_no"), "landed_at", "line")

@@ -85,3 +85,23 @@ def test_broadcast_only_within_bound(spark):
         "Broadcast" in small.records_with_header()._jdf.queryExecution().toString()
     big = feeds.FeedBatch.of(lines, broadcast_rows=1)
     assert "ResolvedHint (strategy=broadcast)" not in big.records_with_header()._jdf.queryExecution().toString()
+
+
+def test_lines_from_files(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    # Two dropped files made up for the test, one with Windows line ends and a blank line.
+    (inbox / "x.csv").write_text(STANDARD + "\nToyota,Camry,2015,1,2,red,gas,1\n\nVW,Golf,2016,3,4,blue,EV,2\n",
+                                 encoding="utf-8")
+    (inbox / "y.csv").write_bytes((STANDARD + "\r\nFord,F-150,2010,5,6,red,gas,3\r\n").encode("utf-8"))
+    lines = feeds.lines_from_files(spark, str(inbox))
+    by_file = {}
+    for r in lines.collect():
+        by_file.setdefault(r["file_path"].rsplit("/", 1)[-1], []).append((r["line_no"], r["line"]))
+    x = sorted(by_file["x.csv"])
+    assert x[0] == (1, STANDARD)
+    assert [t for _, t in x] == [STANDARD, "Toyota,Camry,2015,1,2,red,gas,1", "", "VW,Golf,2016,3,4,blue,EV,2"]
+    assert len({n for n, _ in x}) == 4
+    assert [t for _, t in sorted(by_file["y.csv"])] == [STANDARD, "Ford,F-150,2010,5,6,red,gas,3"]
+    rep = file_reports(feeds.FeedBatch.of(lines))
+    assert rep.filter(F.col("position") == 1).select("observed").collect()[0][0] in (1.0, 2.0)
