@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwash.config import (
+    CELL_TO_HEADER,
     CELL_TO_TYPED,
     CRITICAL_TYPED,
+    HEADER_TO_TYPED,
     DEFAULT_ANALYTICS,
     DEFAULT_THRESHOLDS,
     AnalyticsSettings,
@@ -44,8 +46,12 @@ def type_columns(df: DataFrame) -> DataFrame:
 
 
 def clean(df: DataFrame) -> DataFrame:
-    """Landed rows to typed listings: renamed cells, four parsed columns, every row kept."""
-    return type_columns(rename_columns(df, CELL_TO_TYPED))
+    """Landed rows to typed listings: renamed cells, four parsed columns, every row kept.
+
+    Takes either the landed-rows cell columns or a CSV read with the feed's own header
+    names ('Car Make', 'YEAR ', ...).
+    """
+    return type_columns(rename_columns(rename_columns(df, CELL_TO_TYPED), HEADER_TO_TYPED))
 
 
 def evaluate_once(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -158,10 +164,23 @@ class AnalyticsResult:
     make_year_groups: int
 
 
+def as_cells(df: DataFrame) -> DataFrame:
+    """Rows read from a CSV file with the feed's header names, as landed-row cells."""
+    return rename_columns(df, {h: c for c, h in CELL_TO_HEADER.items()})
+
+
+def draw_keys(landed: DataFrame) -> list[str]:
+    """Columns that key a landed row's random draws: its landing key, or for rows read
+    straight from a CSV file, its cells (equal rows then draw alike)."""
+    if all(k in landed.columns for k in LANDED_KEYS):
+        return list(LANDED_KEYS)
+    return [c for c in CELL_TO_HEADER if c in landed.columns]
+
+
 def analytics_base(landed: DataFrame) -> DataFrame:
-    """make as stored, parsed price, mileage and year, plus the row's key."""
+    """make as stored, parsed price, mileage and year, plus the columns keying draws."""
     return landed.select(
-        *LANDED_KEYS,
+        *[F.col(k).alias("_key_" + k) for k in draw_keys(landed)],
         F.col("make_cell").alias("car_make"),
         parse_number("price_cell").alias("price_usd"),
         parse_number("mileage_cell").alias("mileage_km"),
@@ -172,7 +191,8 @@ def analytics_base(landed: DataFrame) -> DataFrame:
 def skewed_parts(landed: DataFrame, settings: AnalyticsSettings = DEFAULT_ANALYTICS) -> DataFrame:
     """The n-fold copies with a forced hot make, as weighted parts of the source rows."""
     base = analytics_base(landed)
-    return an.weighted_skew_parts(base, [F.col(k) for k in LANDED_KEYS], settings.copies,
+    keys = [F.col(c) for c in base.columns if c.startswith("_key_")]
+    return an.weighted_skew_parts(base, keys, settings.copies,
                                   settings.hot_make, settings.hot_share, settings.seed)
 
 
@@ -191,6 +211,7 @@ def run_analytics(landed: DataFrame, summary_path: str,
     rows are the make and year groups, and it rolls up exactly into the make summary.
     Only that small table is kept between the two uses.
     """
+    landed = as_cells(landed)
     by_make_year = an.weighted_moments(skewed_parts(landed, settings), ["car_make", "year"])
     with an.materialized(by_make_year) as moments:
         summary = an.finish_moments(an.roll_up_moments(moments, ["car_make"]), ["car_make"])
@@ -212,7 +233,7 @@ def run_daily(spark: SparkSession, landed: DataFrame, targets: LoadTargets, summ
     Returns the published table.
     """
     as_of_year, run_ts = resolve_run(as_of_year, run_ts)
-    q.enforce(q.raw_gate(landed, th))
+    q.enforce(q.raw_gate(as_cells(landed), th))
     published = run_etl(spark, landed, targets, as_of_year, run_ts, cutoff, th)
     run_analytics(landed, summary_path, settings)
     return published

@@ -100,3 +100,21 @@ def test_analytics_result(spark, tmp_path):
     assert summary == {"Toyota": 600000}
     assert res.pair_count == 600000 ** 2
     assert res.make_year_groups == 2
+
+
+def test_daily_run_on_a_csv_file(spark, tmp_path):
+    from lotwash.config import RAW_HEADERS
+    from lotwash.sources.files import read_csv
+    from lotwash.sources.sinks import write_csv
+    # A raw feed file made up for the test, written with the feed's header names.
+    cells = landed(spark, n=300).select(*CELL_COLUMNS)
+    csv_path = str(tmp_path / "raw")
+    write_csv(cells.coalesce(1), csv_path, RAW_HEADERS)
+    raw = read_csv(spark, csv_path)
+    assert raw.columns == list(RAW_HEADERS)
+    t = targets(tmp_path, "csv")
+    out = lp.run_daily(spark, raw, t, str(tmp_path / "summary"), 2024, RUN)
+    assert out.count() == 300
+    assert "source_file" not in out.columns and out.columns[0] == "car_make"
+    total = spark.read.parquet(str(tmp_path / "summary")).agg(F.sum("total_listings")).first()[0]
+    assert total == 300 * 2000
