@@ -1,10 +1,10 @@
 """Command line: run the listing jobs on a CSV file or a landed-rows Parquet table.
 
-    python -m lotwash validate  --input raw/messy_cars.csv
-    python -m lotwash etl       --input raw/messy_cars.csv --output lake/curated \\
+    python -m lotwash validate  --input landing/listings.csv
+    python -m lotwash etl       --input landing/listings.csv --output lake/curated \\
                                 [--table curated_listings] [--cutoff 2020-01-01]
-    python -m lotwash analytics --input raw/messy_cars.csv --output lake/make_summary
-    python -m lotwash daily     --input raw/messy_cars.csv --output lake/curated \\
+    python -m lotwash analytics --input landing/listings.csv --output lake/make_summary
+    python -m lotwash daily     --input landing/listings.csv --output lake/curated \\
                                 --summary lake/make_summary [--cutoff 2020-01-01]
 
 On a cluster, ship the package (--py-files) and submit lotwash/__main__.py with the
