@@ -11,6 +11,22 @@ import duckdb
 TABLES = ("listing_rows", "feed_lines", "typed_listings")
 
 
+SPARK_TYPE_OF = {
+    "VARCHAR": "string", "BIGINT": "bigint", "INTEGER": "int", "FLOAT": "float", "DOUBLE": "double",
+    "BOOLEAN": "boolean", "DATE": "date", "TIMESTAMP WITH TIME ZONE": "timestamp",
+}
+
+
+def duck_types(data_dir: str, sql: str) -> list[str]:
+    """Spark type names of the SQL's result columns."""
+    con = duckdb.connect()
+    for t in TABLES:
+        path = os.path.join(data_dir, f"{t}.parquet")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    cur = con.execute(f"SELECT * FROM ({sql}) q LIMIT 0")
+    return [SPARK_TYPE_OF.get(str(d[1]), str(d[1])) for d in cur.description]
+
+
 def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
