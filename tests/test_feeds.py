@@ -105,3 +105,25 @@ def test_lines_from_files(spark, tmp_path):
     assert [t for _, t in sorted(by_file["y.csv"])] == [STANDARD, "Ford,F-150,2010,5,6,red,gas,3"]
     rep = file_reports(feeds.FeedBatch.of(lines))
     assert rep.filter(F.col("position") == 1).select("observed").collect()[0][0] in (1.0, 2.0)
+
+
+def test_lines_from_files_across_splits(spark, tmp_path):
+    inbox = tmp_path / "split"
+    inbox.mkdir()
+    # A feed file made up for the test, long enough to be cut into many splits.
+    body = [f"Make{i},Model{i},{1990 + i % 30},{1000 + i},{i * 10},red,gas,{i % 5}" for i in range(400)]
+    (inbox / "big.csv").write_text("\n".join([STANDARD] + body) + "\n", encoding="utf-8")
+    (inbox / "small.csv").write_text(STANDARD + "\nVW,Golf,2016,3,4,blue,EV,2\n", encoding="utf-8")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        lines = feeds.lines_from_files(spark, str(inbox))
+        assert lines.rdd.getNumPartitions() > 4
+        rows = [(r["file_path"].rsplit("/", 1)[-1], r["line_no"], r["line"]) for r in lines.collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    big = sorted((n, t) for f, n, t in rows if f == "big.csv")
+    assert big[0] == (1, STANDARD)
+    assert [t for _, t in big] == [STANDARD] + body
+    assert len({n for n, _ in big}) == len(big)
+    assert sorted(t for f, _, t in rows if f == "small.csv") == sorted([STANDARD, "VW,Golf,2016,3,4,blue,EV,2"])
