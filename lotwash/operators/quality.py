@@ -184,9 +184,13 @@ def raw_gate(df: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def typed_counts(df: DataFrame, as_of_year: int, th: Thresholds = DEFAULT_THRESHOLDS,
-                 with_distinct_keys: bool = False) -> DataFrame:
+                 with_distinct_keys: bool = False, exact_keys: bool = True) -> DataFrame:
     """One aggregation: total_rows, null_<col>, bad_years, negative_prices
-    (and distinct_keys when asked). Absent columns give NULL counts."""
+    (and distinct_keys when asked). Absent columns give NULL counts.
+
+    Exact distinct keys shuffle every distinct key once per task; with exact_keys off
+    they are estimated (HyperLogLog++, about 1% error) within the same single pass.
+    """
     present = set(df.columns)
     aggs = [F.count(F.lit(1)).alias("total_rows")]
     for c in CRITICAL_TYPED:
@@ -203,7 +207,9 @@ def typed_counts(df: DataFrame, as_of_year: int, th: Thresholds = DEFAULT_THRESH
         aggs.append(F.lit(None).cast("bigint").alias("negative_prices"))
     if with_distinct_keys:
         if all(k in present for k in SOFT_KEY):
-            aggs.append(F.count_distinct(F.struct(*[F.col(k) for k in SOFT_KEY])).alias("distinct_keys"))
+            key = F.struct(*[F.col(k) for k in SOFT_KEY])
+            distinct = F.count_distinct(key) if exact_keys else F.approx_count_distinct(key, 0.01)
+            aggs.append(distinct.alias("distinct_keys"))
         else:
             aggs.append(F.lit(None).cast("bigint").alias("distinct_keys"))
     return df.agg(*aggs)
@@ -235,11 +241,16 @@ def duplicate_keys_check() -> Check:
                  WARN_ABOVE)
 
 
-def typed_gate(df: DataFrame, as_of_year: int, th: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+def typed_gate(df: DataFrame, as_of_year: int, th: Thresholds = DEFAULT_THRESHOLDS,
+               exact_keys: bool = True) -> DataFrame:
     """Fourteen checks on typed listings: rows, required columns, NULL rates, year range,
-    negative prices and duplicate soft keys, from a single aggregation."""
+    negative prices and duplicate soft keys, from a single aggregation.
+
+    The duplicate-key check only ever warns; exact_keys off estimates it, which spares
+    the shuffle of distinct keys and leaves every pass or fail unchanged.
+    """
     present = set(df.columns)
-    stats = typed_counts(df, as_of_year, th, with_distinct_keys=True)
+    stats = typed_counts(df, as_of_year, th, with_distinct_keys=True, exact_keys=exact_keys)
     checks = [min_rows_check(F.col("total_rows"), th)]
     for c in CRITICAL_TYPED:
         checks.append(Check("check_required_columns", c, F.lit(1.0 if c in present else 0.0), 1,

@@ -145,7 +145,8 @@ def run_etl(spark: SparkSession, landed: DataFrame, targets: LoadTargets, as_of_
     if cutoff is not None:
         parse_cutoff(cutoff)
     typed = clean(landed)
-    q.enforce(q.typed_gate(typed, as_of_year, th))
+    # The duplicate-key warning is estimated: the gate stays one pass with no shuffle.
+    q.enforce(q.typed_gate(typed, as_of_year, th, exact_keys=False))
     curated = curate(typed, as_of_year, run_ts, cutoff, th)
     cols = [c for c in curated_columns() if c in curated.columns]
     rows = write_partitioned(curated.select(*cols), targets.curated_path, by="year")

@@ -116,3 +116,14 @@ def test_report_schema(spark):
         ("position", "int"), ("check_name", "string"), ("column_name", "string"), ("observed", "double"),
         ("threshold", "double"), ("status", "string")]
     assert rep.filter(F.col("status").isNull()).count() == 0
+
+
+def test_estimated_duplicate_keys_keep_the_outcome(spark):
+    rows = [("Ford", f"M{i % 300}", 2000 + i % 7, 1000.0, 5.0) for i in range(5000)]
+    df = spark.createDataFrame(rows, TYPED)
+    exact = {r["position"]: r for r in q.typed_gate(df, 2024).collect()}
+    approx = {r["position"]: r for r in q.typed_gate(df, 2024, exact_keys=False).collect()}
+    assert [exact[p]["status"] for p in range(1, 15)] == [approx[p]["status"] for p in range(1, 15)]
+    assert abs(exact[14]["observed"] - approx[14]["observed"]) <= 0.05 * exact[14]["observed"]
+    plan = q.typed_gate(df, 2024, exact_keys=False)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan
