@@ -188,8 +188,10 @@ def typed_counts(df: DataFrame, as_of_year: int, th: Thresholds = DEFAULT_THRESH
     """One aggregation: total_rows, null_<col>, bad_years, negative_prices
     (and distinct_keys when asked). Absent columns give NULL counts.
 
-    Exact distinct keys shuffle every distinct key once per task; with exact_keys off
-    they are estimated (HyperLogLog++, about 1% error) within the same single pass.
+    Exact distinct keys shuffle each task's distinct keys once, after map-side
+    deduplication, and keep the whole aggregation in generated code. With exact_keys
+    off they are estimated (HyperLogLog++, about 1% error) with no shuffle, but that
+    aggregate runs outside generated code and takes the other counts with it.
     """
     present = set(df.columns)
     aggs = [F.count(F.lit(1)).alias("total_rows")]
@@ -246,8 +248,8 @@ def typed_gate(df: DataFrame, as_of_year: int, th: Thresholds = DEFAULT_THRESHOL
     """Fourteen checks on typed listings: rows, required columns, NULL rates, year range,
     negative prices and duplicate soft keys, from a single aggregation.
 
-    The duplicate-key check only ever warns; exact_keys off estimates it, which spares
-    the shuffle of distinct keys and leaves every pass or fail unchanged.
+    The duplicate-key check only ever warns, so estimating it (exact_keys off) leaves
+    every pass or fail unchanged; see typed_counts for the cost of either way.
     """
     present = set(df.columns)
     stats = typed_counts(df, as_of_year, th, with_distinct_keys=True, exact_keys=exact_keys)
