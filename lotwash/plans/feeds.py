@@ -13,7 +13,14 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwash.config import CRITICAL_HEADERS, CRITICAL_CELLS, DEFAULT_THRESHOLDS, HEADER_TO_TYPED, RAW_HEADERS, Thresholds
+from lotwash.config import (
+    CRITICAL_CELLS,
+    CRITICAL_HEADERS,
+    DEFAULT_THRESHOLDS,
+    HEADER_TO_TYPED,
+    RAW_HEADERS,
+    Thresholds,
+)
 from lotwash.functions.parsing import has_four_digits, is_missing
 from lotwash.operators import quality as q
 from lotwash.operators.joins import bounded_broadcast
