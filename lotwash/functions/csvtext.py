@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 # unterminated quoted section running to the end of the line, then the comma that
 # ends it (the line gets a trailing comma appended first).
 _FIELD = r'((?:[^",]++|"[^"]*+")*+(?:"[^"]*)?),'
-_QUOTED = r'(?s)^".*"$'
 
 
 def _col(c: Column | str) -> Column:
@@ -28,13 +27,13 @@ def _col(c: Column | str) -> Column:
 def split_fields(line: Column | str) -> Column:
     """array<string> of the line's fields, quotes decoded; an empty field is ''."""
     raw = F.regexp_extract_all(F.concat(_col(line), F.lit(",")), F.lit(_FIELD), 1)
-    return F.transform(
-        raw,
-        lambda f: F.when(
-            f.rlike(_QUOTED),
-            F.replace(F.substring(f, F.lit(2), F.length(f) - F.lit(2)), F.lit('""'), F.lit('"')),
-        ).otherwise(f),
-    )
+
+    def unquote(f: Column) -> Column:
+        quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
+        inner = F.substring(f, F.lit(2), F.length(f) - F.lit(2))
+        return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
+
+    return F.transform(raw, unquote)
 
 
 def last_position(names: Column, name: str) -> Column:
