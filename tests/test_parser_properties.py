@@ -1,13 +1,14 @@
 """The parsers agree with plain-Python statements of their rules on random cells."""
 
 import re
+import struct
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lotwash.config import MISSING_TOKENS, WHITESPACE_CHARS
-from lotwash.functions import is_missing, parse_count, parse_year
+from lotwash.functions import is_missing, parse_count, parse_number, parse_year
 
 # Cells from digits, letters of the missing markers, punctuation, every white-space
 # character and full-width digits.
@@ -26,6 +27,14 @@ def count_rule(s):
     return int(m.group(0)) if m and int(m.group(0)) <= 2**31 - 1 else None
 
 
+def number_rule(s):
+    kept = None if s is None else re.sub(r"[^0-9.]", "", s)
+    try:
+        return struct.unpack("f", struct.pack("f", float(kept)))[0] if kept else None
+    except ValueError:
+        return None
+
+
 def missing_rule(s):
     return s is None or s.strip().lower() in MISSING_TOKENS
 
@@ -41,7 +50,9 @@ def test_rules(spark, values):
     years = _apply(spark, values, parse_year)
     counts = _apply(spark, values, parse_count)
     missing = _apply(spark, values, is_missing)
+    numbers = _apply(spark, values, parse_number)
     for i, v in enumerate(values):
+        assert numbers[i] == number_rule(v), repr(v)
         assert years[i] == year_rule(v), repr(v)
         assert counts[i] == count_rule(v), repr(v)
         assert missing[i] == missing_rule(v), repr(v)
