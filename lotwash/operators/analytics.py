@@ -23,7 +23,9 @@ from lotwash.functions.draws import binomial, chance, uniform
 def replicate(df: DataFrame, copies: int) -> DataFrame:
     """Every row exactly `copies` times, no copy number kept; 0 gives no rows.
 
-    A generator inside each task: no shuffle and no cross join.
+    A generator inside each task: no shuffle and no cross join. Each task emits its
+    input split times `copies`, streamed to whatever follows; to summarize copies, use
+    the weighted parts below instead of building them.
     """
     if copies <= 0:
         return df.limit(0)
