@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lotwash import session
 
@@ -20,12 +21,12 @@ def text_bytes(column: str | Column) -> Column:
     return F.coalesce(F.col(column) if isinstance(column, str) else column, F.lit("")).cast("binary")
 
 
-def map_batches(rows: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
+def map_batches(rows: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str | StructType) -> DataFrame:
     """Apply `work` to every Arrow batch; it returns the output columns by name.
 
     Batches are independent of each other, so a lost task is simply run again.
     """
-    names = re.findall(r"(?:^|, )(\w+) ", schema)
+    names = schema.names if isinstance(schema, StructType) else re.findall(r"(?:^|, )(\w+) ", schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

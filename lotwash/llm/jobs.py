@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lotwash.llm import (byte_pairs, decontaminate, license_scan, near_copies, page_text, pseudo_likelihood, quality,
                          repeated_passages, toxicity)
+from lotwash.llm.frames import WORD_GAP
 
 #: The vocabulary file's name in the folder that TOKENIZER_DIR names.
 VOCABULARY = "byte_bpe_50k.json"
@@ -74,7 +75,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages that repeat in the corpus."""
     found = repeated_passages.without_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
-    return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+    words = F.trim(F.regexp_replace("kept", WORD_GAP, " "))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))
 
 
 def licences(spark: SparkSession, folder: str) -> DataFrame:

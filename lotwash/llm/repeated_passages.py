@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lotwash.llm.frames import map_batches, text_bytes
 from lotwash.llm.word_hashes import run_hashes, word_hashes
@@ -57,10 +58,10 @@ def _windows(window: int):
     return work
 
 
-def _rest(window: int):
+def _rest(window: int, columns: list[str]):
     def work(batch: pa.RecordBatch) -> dict:
         totals, removed, kept = [], [], []
-        for text, copies, places in zip(*(batch.column(n).to_pylist() for n in ("text", "copies", "places"))):
+        for text, copies, places in zip(*(batch.column(n).to_pylist() for n in ("_text", "_copies", "_places"))):
             words = text.split()
             if copies > 1 and len(words) >= window:
                 left = []
@@ -74,9 +75,9 @@ def _rest(window: int):
                 left = words
             totals.append(len(words))
             removed.append(len(words) - len(left))
-            kept.append(b" ".join(left))
-        return {"key": batch.column("key"), "n_words": pa.array(totals, pa.int64()), "n_removed": pa.array(removed, pa.int64()),
-                "kept": pa.array(kept, pa.binary())}
+            kept.append(text.decode("utf-8", "replace") if len(left) == len(words) else b" ".join(left).decode("utf-8", "replace"))
+        made = {"n_words": pa.array(totals, pa.int64()), "n_removed": pa.array(removed, pa.int64()), "kept": pa.array(kept, pa.string())}
+        return {name: batch.column(name) for name in columns} | made
 
     return work
 
@@ -92,14 +93,15 @@ def _found_twice(places: DataFrame) -> DataFrame:
 
 
 def without_repeats(docs: DataFrame, text_column: str = "text", window: int = WINDOW_WORDS) -> DataFrame:
-    """All rows of `docs`, plus n_words, n_removed and kept: the text without repeated passages.
+    """The other columns of `docs`, plus n_words, n_removed and kept: the text without repeats.
 
     Every word inside a window of `window` words that starts anywhere else too, in the same
-    text or another, is removed; all copies go, not all but one. Kept words are joined by
-    one blank. Texts shorter than a window, empty and null texts lose nothing; a null text
-    has no words. Repeated rows are copies of each other. An empty table gives an empty
-    result. Existing columns named n_words, n_removed or kept are replaced.
-    Texts and passages are told apart by 64-bit hashes.
+    text or another, is removed; all copies go, not all but one. What is left of a text is
+    joined by one blank; a text that loses nothing stays as it is. Texts shorter than a
+    window, empty and null texts lose nothing; a null text becomes an empty one. Repeated
+    rows are copies of each other. An empty table gives an empty result. Existing columns
+    named n_words, n_removed or kept are replaced. Texts and passages are told apart by
+    64-bit hashes.
     """
     if window < PERIOD:
         raise ValueError(f"a window needs {PERIOD} words or more")
@@ -110,7 +112,11 @@ def without_repeats(docs: DataFrame, text_column: str = "text", window: int = WI
     place = "hash bigint, key bigint, at int"
     anchors = _found_twice(map_batches(texts, _anchors(window), place))
     windows = _found_twice(map_batches(texts.join(anchors, "key"), _windows(window), place))
-    rest = map_batches(texts.join(windows, "key", "left"), _rest(window), "key bigint, n_words bigint, n_removed bigint, kept binary")
-    made = rest.select(F.col("key").alias("_text_key"), "n_words", "n_removed", F.col("kept").cast("string").alias("kept"))
-    return (docs.drop("n_words", "n_removed", "kept").withColumn("_text_key", key)
-            .join(made, "_text_key").drop("_text_key"))
+
+    # The other columns meet the texts where these already lie, so no text is moved again.
+    others = docs.drop(text_column, "n_words", "n_removed", "kept")
+    found = texts.join(windows, "key", "left").select(
+        F.col("key").alias("_key"), F.col("text").alias("_text"), F.col("copies").alias("_copies"), F.col("places").alias("_places"))
+    rows = docs.select(*others.columns, key.alias("_row_key"))
+    schema = StructType([*others.schema.fields]).add("n_words", "long").add("n_removed", "long").add("kept", "string")
+    return map_batches(rows.join(found, F.col("_row_key") == F.col("_key")).drop("_row_key", "_key"), _rest(window, others.columns), schema)
