@@ -22,10 +22,12 @@ import logging
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lotwash.functions.csvtext import repeated_names, split_fields
 from lotwash.operators import quality as q
 from lotwash.plans import listings as lp
-from lotwash.sources.files import read_csv
+from lotwash.sources.files import read_csv, read_csv_headers
 
 
 def _read(spark: SparkSession, path: str, fmt: str | None) -> DataFrame:
@@ -34,6 +36,14 @@ def _read(spark: SparkSession, path: str, fmt: str | None) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _repeated_headers(spark: SparkSession, path: str, fmt: str | None) -> int:
+    """The most repeated names in the header of any CSV file of the input."""
+    if (fmt or ("csv" if path.rstrip("/").endswith(".csv") else "parquet")) != "csv":
+        return 0
+    repeated = repeated_names(split_fields(F.col("header_line")))
+    return read_csv_headers(spark, path).agg(F.max(repeated)).first()[0] or 0
+
+
 def _targets(args: argparse.Namespace) -> lp.LoadTargets:
     table_path = args.table_path or args.output.rstrip("/") + "_table"
     return lp.LoadTargets(args.output, args.table, table_path)
@@ -65,7 +75,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     rows = _read(spark, args.input, args.format)
     try:
         if args.command == "validate":
-            report = q.raw_gate(lp.as_cells(rows))
+            report = q.raw_gate(lp.as_cells(rows), repeated_headers=_repeated_headers(spark, args.input, args.format))
             report.orderBy("position").show(truncate=False)
             q.enforce(report)
         elif args.command == "etl":
@@ -76,7 +86,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
             print(f"summary written to {res.summary_path}; pairs {res.pair_count}; "
                   f"make and year groups {res.make_year_groups}")
         else:
-            out = lp.run_daily(spark, rows, _targets(args), args.summary, args.as_of_year, None, args.cutoff)
+            out = lp.run_daily(spark, rows, _targets(args), args.summary, args.as_of_year, None, args.cutoff,
+                               repeated_headers=_repeated_headers(spark, args.input, args.format))
             print(f"published {out.count()} curated rows to {args.table}")
     except q.GateFailure as failure:
         print(f"gate failed: {failure}", file=sys.stderr)

@@ -60,10 +60,14 @@ def gated_feed_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files gated one by one; records of passing files curated and written by year."""
     batch = feeds.FeedBatch.of(_lines(spark, data_dir))
     base = work_path(spark, "gated_feed_etl", data_dir)
-    try:
-        return gated_load(batch, f"{base}/curated", f"{base}/rejected_files", AS_OF_YEAR, RUN_TS)
-    finally:
-        batch.release()
+    return gated_load(batch, f"{base}/curated", f"{base}/rejected_files", AS_OF_YEAR, RUN_TS)
+
+
+def rejected_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files that a gated load set aside, as it lists them beside its curated output."""
+    base = work_path(spark, "rejected_feed_files", data_dir)
+    gated_load(feeds.FeedBatch.of(_lines(spark, data_dir)), f"{base}/curated", f"{base}/rejected_files", AS_OF_YEAR, RUN_TS)
+    return spark.read.parquet(f"{base}/rejected_files")
 
 
 # ---------------------------------------------------------------------------

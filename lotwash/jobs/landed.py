@@ -15,12 +15,23 @@ from lotwash.operators import quality as q
 from lotwash.operators.rows import keep_since, rename_columns
 from lotwash.plans.feeds import delivery_outcomes
 from lotwash.plans.listings import LANDED_KEYS, clean, curate, curated_columns
+from lotwash.plans.listings import skewed_make_years, skewed_pair_count
 from lotwash.sources.files import read_table
 
 LANDED = "listing_rows"
 KEYS = list(LANDED_KEYS)
 
 
+def skew_pair_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs that a make self-join over the skewed copies of all landed rows would give."""
+    return skewed_pair_count(_landed(spark, data_dir))
+
+
+def skewed_make_year_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make and year groups of the skewed copies of all landed rows, largest first."""
+    return skewed_make_years(_landed(spark, data_dir))
+
+
 def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, LANDED)
 

@@ -73,7 +73,7 @@ def typed_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curate_typed_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed listings curated with the landed rows' rules."""
-    cur = curate(_typed(spark, data_dir), AS_OF_YEAR, RUN_TS)
+    cur = curate(_typed(spark, data_dir), AS_OF_YEAR, RUN_TS, parsed=False)
     return cur.select(*TYPED_ALL, "total_miles_per_year", "audit_timestamp", "listing_date")
 
 
@@ -165,8 +165,7 @@ def skew_make(spark: SparkSession, data_dir: str) -> DataFrame:
 def vary_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year, price, mileage and owners rendered in the feeds' text formats."""
     out = noise.vary_formats(_typed(spark, data_dir), [F.col(ID)], SEED)
-    return out.select(ID, "year", "price_usd", "mileage_km", "num_owners",
-                      "year_text", "price_text", "mileage_text", "owners_text")
+    return out.select(ID, *[F.col(f"{c}_text").alias(f"{c}_raw") for c in ("year", "price", "mileage", "owners")])
 
 
 def synthesize_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,7 +176,7 @@ def synthesize_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def messy_listing_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dirty feed's eight raw cells for every listing id: drawn, formatted, blanked,
     swapped, misplaced and padded as careless feeds are."""
-    return dirty_listing_cells(_typed(spark, data_dir).select(ID), [F.col(ID)], SEED)
+    return dirty_listing_cells(_typed(spark, data_dir).select(ID), [F.col(ID)], SEED, passing=False)
 
 
 # ---------------------------------------------------------------------------

@@ -153,10 +153,11 @@ def vary_formats(df: DataFrame, keys: Sequence[Column | str], seed: int = 42,
     """Renders year, price, mileage and owners as text, each in a format drawn per value.
 
     Adds year_text, price_text, mileage_text and owners_text; NULL inputs stay NULL.
+    Prices and mileages are rounded to whole numbers first.
     With plain_year_share, that share of years is written as plain digits and the rest
     spread over all year formats.
     """
-    y, p, m, o = F.col(year), F.col(price), F.col(mileage), F.col(owners)
+    y, p, m, o = F.col(year), F.round(F.col(price)), F.round(F.col(mileage)), F.col(owners)
     year_word = pick(seed, "year_word", keys, [F.lit(w) for w in YEAR_WORDS])
     owner_word = F.element_at(F.array(*[F.lit(w) for w in OWNER_WORDS]),
                               F.least(F.greatest(o, F.lit(1)), F.lit(5)))

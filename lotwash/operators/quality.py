@@ -160,11 +160,12 @@ def raw_gate_checks(
     return checks
 
 
-def raw_gate(df: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+def raw_gate(df: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS, repeated_headers: int = 0) -> DataFrame:
     """Raw gate over landed rows whose cell columns stand for the standard headers.
 
     A header counts as present when its cell column exists. An absent critical cell
-    column counts as missing in every row.
+    column counts as missing in every row. repeated_headers is the number of repeated names
+    in the literal headers of the files, which a CSV reader renames and so hides.
     """
     stats = raw_cell_stats(df)
     cols = set(stats.columns)
@@ -174,7 +175,8 @@ def raw_gate(df: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     for cell, header in zip(CRITICAL_CELLS, CRITICAL_HEADERS):
         missing[header] = F.col(f"missing_{cell}") if f"missing_{cell}" in cols else F.col("rows")
     name_arr = F.array(*[F.lit(n) for n in names]) if names else F.array().cast("array<string>")
-    checks = raw_gate_checks(present, repeated_names(name_arr), F.col("rows"), missing,
+    repeated = F.greatest(repeated_names(name_arr), F.lit(repeated_headers))
+    checks = raw_gate_checks(present, repeated, F.col("rows"), missing,
                              F.col("coverage"), th)
     return report(stats, checks)
 

@@ -26,7 +26,7 @@ from lotwash.operators import quality as q
 from lotwash.operators.joins import bounded_broadcast
 from lotwash.plans.listings import curate, curated_columns, type_columns
 from lotwash.sources.feeds import SLOTS, FeedBatch
-from lotwash.sources.sinks import write_partitioned
+from lotwash.sources.sinks import read_partitioned, write_partitioned
 
 log = logging.getLogger(__name__)
 
@@ -56,14 +56,14 @@ def file_reports(batch: FeedBatch, th: Thresholds = DEFAULT_THRESHOLDS) -> DataF
     return q.report(files, checks, keep=("file_path",))
 
 
-def failing_files(reports: DataFrame) -> DataFrame:
-    """(file_path, failed_checks): files with at least one failing check, and which."""
-    failed = reports.filter(F.col("status") == "fail")
-    label = F.when(F.col("column_name").isNull(), F.col("check_name")).otherwise(
-        F.concat(F.col("check_name"), F.lit(" on '"), F.col("column_name"), F.lit("'")))
-    return failed.groupBy("file_path").agg(
-        F.array_sort(F.collect_list(F.struct("position", label.alias("check")))).alias("_c")
-    ).select("file_path", F.col("_c.check").alias("failed_checks"))
+def failing_files(batch: FeedBatch, reports: DataFrame) -> DataFrame:
+    """(file_path, landed_at, failed_checks): files with at least one failing check, when
+    they last landed, and what failed in order of position."""
+    check = F.struct("position", "check_name", "column_name", "observed", "threshold")
+    failed = (reports.filter(F.col("status") == "fail")
+              .groupBy("file_path").agg(F.array_sort(F.collect_list(check)).alias("failed_checks")))
+    landed = batch.lines.groupBy("file_path").agg(F.max("landed_at").alias("landed_at"))
+    return failed.join(landed, "file_path").select("file_path", "landed_at", "failed_checks")
 
 
 def typed_records(batch: FeedBatch) -> DataFrame:
@@ -77,10 +77,10 @@ def gated_load(batch: FeedBatch, curated_path: str, rejects_path: str, as_of_yea
     at rejects_path, curates the records of passing files and writes them by year to
     curated_path. Returns the written rows."""
     reports = file_reports(batch, th)
-    rejected = failing_files(reports)
+    rejected = failing_files(batch, reports)
     rejected.write.mode("overwrite").parquet(rejects_path)
     spark = batch.lines.sparkSession
-    rejected = spark.read.parquet(rejects_path)
+    rejected = spark.read.schema(rejected.schema).parquet(rejects_path)
     n_rejected = rejected.count()
     if n_rejected:
         log.warning("%d files failed their gate and are not loaded; see %s", n_rejected, rejects_path)
@@ -89,7 +89,7 @@ def gated_load(batch: FeedBatch, curated_path: str, rejects_path: str, as_of_yea
     curated = curate(passing, as_of_year, run_ts, None, th)
     cols = [c for c in curated_columns(FEED_KEYS) if c in curated.columns]
     write_partitioned(curated.select(*cols), curated_path, by="year")
-    return spark.read.parquet(curated_path).select(*cols)
+    return read_partitioned(spark, curated_path, cols, schema=curated.select(*cols).schema)
 
 
 def delivery_outcomes(landed: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lotwash.config import (
     CELL_TO_HEADER,
@@ -71,18 +72,19 @@ def evaluate_once(df: DataFrame, columns: list[str]) -> DataFrame:
 
 def curate(df: DataFrame, as_of_year: int, run_ts: dt.datetime | None = None,
            cutoff: str | None = None, th: Thresholds = DEFAULT_THRESHOLDS,
-           cutoff_column: str = "audit_timestamp") -> DataFrame:
+           cutoff_column: str = "audit_timestamp", parsed: bool = True) -> DataFrame:
     """Typed listings to curated ones.
 
     Drops rows missing a critical column, years outside [year_floor, as_of_year] and
     prices outside [price_floor, price_ceiling]; lowercases color; adds
     total_miles_per_year, audit_timestamp and listing_date; then applies the cutoff.
+    With parsed false, the columns are stored ones, and their ranges reach the scan.
     """
     if cutoff is not None:
         parse_cutoff(cutoff)
     ranged = ("year", "price_usd")
     present = [c for c in CRITICAL_TYPED if c in df.columns]
-    kept = evaluate_once(df, [c for c in present if c in ("year", "price_usd", "mileage_km")])
+    kept = evaluate_once(df, [c for c in present if c in ("year", "price_usd", "mileage_km")] if parsed else [])
     # A range check drops NULL itself, so the ranged columns need no separate NULL check.
     kept = drop_incomplete(kept, [c for c in present if c not in ranged])
     kept = keep_between(kept, "year", th.year_floor, as_of_year)
@@ -122,10 +124,10 @@ def resolve_run(as_of_year: int | None, run_ts: dt.datetime | None) -> tuple[int
     return as_of_year, run_ts
 
 
-def publish_curated(spark: SparkSession, targets: LoadTargets) -> DataFrame:
+def publish_curated(spark: SparkSession, targets: LoadTargets, schema: StructType | None = None) -> DataFrame:
     """Publishes the curated folder as a table partitioned by the year of listing_date
     and clustered by car_make, fuel_type; returns the table's curated columns."""
-    written = spark.read.parquet(targets.curated_path)
+    written = read_partitioned(spark, targets.curated_path, schema=schema)
     cols = [c for c in written.columns]
     publish_table(written, targets.table_name, targets.table_path,
                   partition_by=F.year("listing_date"), partition_name="listing_year",
@@ -150,7 +152,7 @@ def run_etl(spark: SparkSession, landed: DataFrame, targets: LoadTargets, as_of_
     cols = [c for c in curated_columns() if c in curated.columns]
     rows = write_partitioned(curated.select(*cols), targets.curated_path, by="year")
     log.info("curated rows written: %d", rows)
-    return publish_curated(spark, targets).select(*cols)
+    return publish_curated(spark, targets, curated.select(*cols).schema).select(*cols)
 
 
 # ---------------------------------------------------------------------------
@@ -202,6 +204,19 @@ def skewed_make_summary(landed: DataFrame, settings: AnalyticsSettings = DEFAULT
     return an.summarize_weighted_makes(skewed_parts(landed, settings))
 
 
+def skewed_make_years(landed: DataFrame, settings: AnalyticsSettings = DEFAULT_ANALYTICS) -> DataFrame:
+    """(car_make, year, cnt, avg_price) over the skewed copies, largest group first."""
+    keys = ["car_make", "year"]
+    moments = an.weighted_moments(skewed_parts(landed, settings), keys)
+    return an.sort_by_count(an.finish_moments(moments, keys).select(*keys, F.col("total_listings").alias("cnt"), "avg_price"))
+
+
+def skewed_pair_count(landed: DataFrame, settings: AnalyticsSettings = DEFAULT_ANALYTICS) -> DataFrame:
+    """One row, pairs: the make self-join's size over the skewed copies."""
+    parts = skewed_parts(landed, settings)
+    return an.weighted_pair_count(parts.groupBy("car_make").agg(F.sum("weight").alias("total_listings")))
+
+
 def run_analytics(landed: DataFrame, summary_path: str,
                   settings: AnalyticsSettings = DEFAULT_ANALYTICS) -> AnalyticsResult:
     """The skew study: writes the per-make summary as one file and logs the pair count
@@ -227,21 +242,21 @@ def run_analytics(landed: DataFrame, summary_path: str,
 def run_daily(spark: SparkSession, landed: DataFrame, targets: LoadTargets, summary_path: str,
               as_of_year: int | None = None, run_ts: dt.datetime | None = None,
               cutoff: str | None = "2020-01-01", th: Thresholds = DEFAULT_THRESHOLDS,
-              settings: AnalyticsSettings = DEFAULT_ANALYTICS) -> DataFrame:
+              settings: AnalyticsSettings = DEFAULT_ANALYTICS, repeated_headers: int = 0) -> DataFrame:
     """Raw gate, then the load, then the skew study; a failure stops every later step.
 
     Returns the published table.
     """
     as_of_year, run_ts = resolve_run(as_of_year, run_ts)
-    q.enforce(q.raw_gate(as_cells(landed), th))
+    q.enforce(q.raw_gate(as_cells(landed), th, repeated_headers))
     published = run_etl(spark, landed, targets, as_of_year, run_ts, cutoff, th)
     run_analytics(landed, summary_path, settings)
     return published
 
 
-def readback_years(spark: SparkSession, path: str, lo: int, hi: int) -> DataFrame:
+def readback_years(spark: SparkSession, path: str, lo: int, hi: int, schema: StructType | None = None) -> DataFrame:
     """Curated rows of years lo..hi from a year-partitioned folder, reading only those
     years' folders."""
-    df = read_partitioned(spark, path, by="year", lo=lo, hi=hi)
+    df = read_partitioned(spark, path, by="year", lo=lo, hi=hi, schema=schema)
     cols = [c for c in curated_columns() if c in df.columns]
     return df.select(*cols)

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,16 +60,12 @@ class FeedBatch:
 
     @classmethod
     def of(cls, lines: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> "FeedBatch":
-        """Reads the header lines once (line_no = 1 is pushed into the scan, so row
-        groups holding no header are skipped) and keeps the small per-file table for
-        the joins that follow; lost blocks are recomputed from the lines."""
-        files = file_info(lines).persist(StorageLevel.MEMORY_AND_DISK)
+        """Counts the header lines to choose the join. line_no = 1 is pushed into the scan,
+        so reading them again later is cheap, and nothing is kept that could go stale when
+        a file is replaced in place."""
+        files = file_info(lines)
         return cls(lines, files, files.count(), broadcast_rows)
 
-    def release(self) -> None:
-        """Drops the kept per-file table."""
-        self.files.unpersist()
-
     def files_for_join(self) -> DataFrame:
         return bounded_broadcast(self.files, self.file_count, self.broadcast_rows)
 
@@ -125,11 +120,9 @@ def lines_from_files(spark, path: str) -> DataFrame:
                      F.col("_metadata.file_block_start").alias("block_start"),
                      F.col("_metadata.file_modification_time").alias("landed_at"),
                      F.monotonically_increasing_id().alias("_order")))
-    # The first order number of each split: one row per split. The files Spark listed
-    # bound the split count for inputs of files under a block each; larger inputs get a
-    # shuffle join instead of a broadcast.
+    # The first order number of each split: one row per split, counted before a broadcast.
     starts = lines.groupBy("file_path", "block_start").agg(F.min("_order").alias("_first"))
-    side = bounded_broadcast(starts, len(text.inputFiles()))
+    side = bounded_broadcast(starts, starts.count())
     numbered = lines.join(side, ["file_path", "block_start"])
     line_no = F.col("block_start") + F.col("_order") - F.col("_first") + F.lit(1)
     return numbered.select("file_path", line_no.cast("bigint").alias("line_no"), "landed_at", "line")

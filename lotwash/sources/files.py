@@ -39,8 +39,8 @@ def read_csv(spark: SparkSession, path: str, columns: list[str] | None = None,
 def read_csv_headers(spark: SparkSession, path: str) -> DataFrame:
     """The literal first line of every CSV file under path: (file_path, header_line).
 
-    Only the first block of each file is scanned; within it the first line read is
-    the header. Duplicates, case and padding are kept, unlike the CSV reader's names.
+    Every line is read, and the first of each file's first split kept, so one row per
+    file is shuffled. Duplicates, case and padding are kept, unlike the CSV reader's names.
     """
     lines = (spark.read.text(path)
              .select(F.col("value"),

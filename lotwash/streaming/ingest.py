@@ -56,9 +56,10 @@ def start_curation(spark: SparkSession, landing: str, schema: StructType, output
     return writer.start()
 
 
-def read_curated_output(spark: SparkSession, output: str) -> DataFrame:
-    """What the curation stream has committed so far."""
-    return spark.read.parquet(output).select(*curated_columns())
+def read_curated_output(spark: SparkSession, output: str, schema: StructType) -> DataFrame:
+    """What the curation stream has committed so far; schema is that of the landed rows."""
+    empty = curate(clean(spark.createDataFrame([], schema)), 2000)
+    return spark.read.schema(empty.schema).parquet(output).select(*curated_columns())
 
 
 def start_file_validation(spark: SparkSession, inbox: str, schema: StructType, reports: str,
@@ -70,11 +71,9 @@ def start_file_validation(spark: SparkSession, inbox: str, schema: StructType, r
 
     def validate_batch(lines: DataFrame, batch_id: int) -> None:
         lines.persist(StorageLevel.MEMORY_AND_DISK)
-        batch = FeedBatch.of(lines)
         try:
-            file_reports(batch, th).write.mode("overwrite").parquet(f"{reports}/batch_id={batch_id}")
+            file_reports(FeedBatch.of(lines), th).write.mode("overwrite").parquet(f"{reports}/batch_id={batch_id}")
         finally:
-            batch.release()
             lines.unpersist()
         log.info("validated arrival batch %d", batch_id)
 

@@ -73,7 +73,9 @@ def test_file_reports(spark):
     assert rep[("d.csv", 1)]["observed"] == 0.0
     assert all(rep[("d.csv", p)]["observed"] is None and rep[("d.csv", p)]["status"] == "fail"
                for p in range(11, 17))
-    failing = {r["file_path"]: r["failed_checks"] for r in failing_files(file_reports(batch)).collect()}
+    failing = {
+        r["file_path"]: [c["check_name"] + (f" on '{c['column_name']}'" if c["column_name"] else "") for c in r["failed_checks"]]
+        for r in failing_files(batch, file_reports(batch)).collect()}
     assert set(failing) == {"c.csv", "d.csv"}
     assert failing["d.csv"][0] == "check_min_rows"
 
