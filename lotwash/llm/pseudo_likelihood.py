@@ -32,17 +32,20 @@ EMBEDDING = 8
 HIDDEN = 32
 ROUNDS = 2
 #: Every text trains on each n-th of its words, from a start that differs by round.
-TRAIN_EVERY = 8
+TRAIN_EVERY = 7
+_STEP = 128
 _BATCH = 4096
 
 
 @dataclass
 class Vocabulary:
-    """ids: of frequent words; class_of and share: of every id."""
+    """ids: of frequent words; class_of and share: of every id; mass: of every class. share
+    and mass are logarithms."""
 
     ids: dict[bytes, int]
     class_of: np.ndarray
     share: np.ndarray
+    mass: np.ndarray
 
     @property
     def outside(self) -> int:
@@ -80,7 +83,8 @@ def count_words(texts: DataFrame) -> Vocabulary:
     class_of = np.empty(len(weight), np.int64)
     class_of[order] = np.minimum(np.cumsum(weight[order]) / weight.sum() * CLASSES, CLASSES - 1).astype(int)
     share = weight / np.bincount(class_of, weight, CLASSES)[class_of]
-    return Vocabulary({bytes(row["word"]): i for i, row in enumerate(own)}, class_of, np.log(share))
+    return Vocabulary({bytes(row["word"]): i for i, row in enumerate(own)}, class_of, np.log(share),
+                      np.log((np.bincount(class_of, weight, CLASSES) + 0.01) / weight.sum()))
 
 
 class Network:
@@ -140,6 +144,7 @@ def train(texts: DataFrame, vocabulary: Vocabulary) -> Network:
     while the driver gets one vector."""
     context = texts.sparkSession.sparkContext
     net = Network.start(vocabulary.outside + 1)
+    net.parts[4][:] = vocabulary.mass  # before any training, classes are as likely as they are frequent
     for turn in range(ROUNDS):
         shared = context.broadcast((vocabulary, net.flat))
 
@@ -151,8 +156,8 @@ def train(texts: DataFrame, vocabulary: Vocabulary) -> Network:
                 for at in range(0, len(texts_), 256):
                     target, around = _around([words.encode(t) for t in texts_[at:at + 256]], words.outside)
                     target, around = target[turn::TRAIN_EVERY], around[turn::TRAIN_EVERY]
-                    for k in range(0, len(target), 256):
-                        local.learn(around[k:k + 256], words.class_of[target[k:k + 256]], 0.1)
+                    for k in range(0, len(target), _STEP):
+                        local.learn(around[k:k + _STEP], words.class_of[target[k:k + _STEP]], 0.1)
                     seen += len(target)
             if seen:
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat), dtype=np.int32)), pa.array(local.flat.astype(float) * seen),

@@ -61,7 +61,7 @@ def _windows(window: int):
 def _rest(window: int, columns: list[str]):
     def work(batch: pa.RecordBatch) -> dict:
         totals, removed, kept = [], [], []
-        for text, copies, places in zip(*(batch.column(n).to_pylist() for n in ("_text", "_copies", "_places"))):
+        for text, copies, places in zip(*(batch.column(n).to_pylist() for n in ("_repeats_text", "_repeats_copies", "_repeats_places"))):
             words = text.split()
             if copies > 1 and len(words) >= window:
                 left = []
@@ -116,7 +116,7 @@ def without_repeats(docs: DataFrame, text_column: str = "text", window: int = WI
     # The other columns meet the texts where these already lie, so no text is moved again.
     others = docs.drop(text_column, "n_words", "n_removed", "kept")
     found = texts.join(windows, "key", "left").select(
-        F.col("key").alias("_key"), F.col("text").alias("_text"), F.col("copies").alias("_copies"), F.col("places").alias("_places"))
-    rows = docs.select(*others.columns, key.alias("_row_key"))
+        F.col("key").alias("_repeats_key"), F.col("text").alias("_repeats_text"), F.col("copies").alias("_repeats_copies"), F.col("places").alias("_repeats_places"))
+    rows = docs.select(*others.columns, key.alias("_repeats_of"))
     schema = StructType([*others.schema.fields]).add("n_words", "long").add("n_removed", "long").add("kept", "string")
-    return map_batches(rows.join(found, F.col("_row_key") == F.col("_key")).drop("_row_key", "_key"), _rest(window, others.columns), schema)
+    return map_batches(rows.join(found, F.col("_repeats_of") == F.col("_repeats_key")).drop("_repeats_of", "_repeats_key"), _rest(window, others.columns), schema)
