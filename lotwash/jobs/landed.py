@@ -16,6 +16,7 @@ from lotwash.operators.rows import keep_since, rename_columns
 from lotwash.plans.feeds import delivery_outcomes
 from lotwash.plans.listings import LANDED_KEYS, clean, curate, curated_columns
 from lotwash.plans.listings import skewed_make_years, skewed_pair_count
+from lotwash.plans.upkeep import standard_spellings
 from lotwash.sources.files import read_table
 
 LANDED = "listing_rows"
@@ -32,6 +33,16 @@ def skewed_make_year_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return skewed_make_years(_landed(spark, data_dir))
 
 
+def make_year_groups_after_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many make and year groups the skewed copies of all landed rows form."""
+    return skewed_make_years(_landed(spark, data_dir)).agg(F.count(F.lit(1)).alias("make_year_groups"))
+
+
+def make_spelling_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every make as spelt in the landed rows, with the standard spelling to group it by."""
+    return standard_spellings(_landed(spark, data_dir), "make_cell").toDF("car_make", "standard_make", "rows")
+
+
 def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, LANDED)
 
