@@ -168,6 +168,23 @@ def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
             .mapInArrow(_route_links(max_bits), "a bigint, b bigint"))
 
 
+def _fingerprints(rows: DataFrame, keys: list[str], shingle_words: int) -> DataFrame:
+    """The bigint columns `keys` and the fingerprint `print` of every row's text."""
+    def hashed(batch: pa.RecordBatch) -> dict:
+        texts = batch.column("text").to_pylist()
+        values = np.fromiter((fingerprint(x, shingle_words) for x in texts), np.uint64, len(texts))
+        return {n: batch.column(n) for n in keys} | {"print": values.view(np.int64)}
+
+    return durable(map_batches(rows, hashed, ", ".join(f"{n} bigint" for n in [*keys, "print"])))
+
+
+def _groups(hashes: DataFrame, max_bits: int) -> DataFrame:
+    """(print, first_id, root) for every distinct fingerprint; root is the same within a group."""
+    prints = hashes.groupBy("print").agg(F.min("id").alias("first_id"))
+    return durable(prints.join(components(link_fingerprints(prints, max_bits)), prints["print"] == F.col("node"), "left")
+                   .select("print", "first_id", F.coalesce("component", "print").alias("root")))
+
+
 def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                 shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """(id, print, component): every document's fingerprint and group of near-copies.
@@ -179,16 +196,28 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     id is a row like any other but never names a group, unless the group has no other id.
     An empty table gives an empty result; other columns are ignored.
     """
-    def hashed(batch: pa.RecordBatch) -> dict:
-        texts = batch.column("text").to_pylist()
-        values = np.fromiter((fingerprint(x, shingle_words) for x in texts), np.uint64, len(texts))
-        return {"id": batch.column("id"), "print": values.view(np.int64)}
-
     rows = docs.select(F.col(id_column).cast("bigint").alias("id"), text_bytes(text_column).alias("text"))
-    hashes = durable(map_batches(rows, hashed, "id bigint, print bigint"))
-    prints = hashes.groupBy("print").agg(F.min("id").alias("first_id"))
-    groups = durable(prints.join(components(link_fingerprints(prints, max_bits)), prints["print"] == F.col("node"), "left")
-                     .select("print", "first_id", F.coalesce("component", "print").alias("root")))
+    hashes = _fingerprints(rows, ["id"], shingle_words)
+    groups = _groups(hashes, max_bits)
     names = groups.groupBy("root").agg(F.min("first_id").alias("component"))
     return (hashes.join(groups.join(names, "root").select("print", "component"), "print")
             .select("id", "print", "component"))
+
+
+def without_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                        shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """One row of every group of near-copies, with all its columns: the one with the smallest id.
+
+    Rows are told apart by their place in the files, so `docs` must come straight from
+    Parquet. Of rows that repeat the smallest id, one stays. A row with a null id stays only
+    if its group has no other id. An empty table gives an empty result.
+    """
+    file, place = F.xxhash64("_metadata.file_path"), F.col("_metadata.row_index")
+    rows = docs.select(F.col(id_column).cast("bigint").alias("id"), file.alias("file"), place.alias("place"), text_bytes(text_column).alias("text"))
+    hashes = _fingerprints(rows, ["id", "file", "place"], shingle_words)
+    order = F.struct(F.col("id").isNull().alias("unnamed"), "id", "file", "place")
+    firsts = hashes.groupBy("print").agg(F.min(order).alias("first"))
+    kept = (firsts.join(_groups(hashes, max_bits).select("print", "root"), "print").groupBy("root").agg(F.min("first").alias("first"))
+            .select(F.col("first.file").alias("_file"), F.col("first.place").alias("_place")))
+    return (docs.withColumns({"_in_file": file, "_at_place": place})
+            .join(kept, (F.col("_in_file") == F.col("_file")) & (F.col("_at_place") == F.col("_place")), "left_semi").drop("_in_file", "_at_place"))
