@@ -23,30 +23,29 @@ _SYMBOLS = b"#*$%&|<>"
 #: White space, and the bytes that continue a UTF-8 character.
 _NOT_COUNTED = b" \t\n\r\x0b\x0c" + bytes(range(0x80, 0xC0))
 _CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
-_SENTENCE = re.compile(rb"[.!?](?=\s|$)")
-_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_shouts", "n_sentences")
+_SENTENCE = re.compile("[.!?](?=\\s|$)|。|！|？".encode())
+_MARK = re.compile(b"[" + re.escape(_SYMBOLS) + b"]+")
+_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_shouts", "n_sentences", "n_marks")
+#: Votes for bad and for good that every rule starts with, among good and among bad texts.
+PRIOR = ((0.1, 4.9), (1.0, 3.0))
 
 
-def rules() -> list[tuple[Column, float, float]]:
-    """The rules' votes, 1 for good, -1 for bad and 0 to abstain, each with the least and greatest accuracy it may have.
-
-    A defect speaks against a text, but its absence says little, so those rules abstain
-    otherwise. Only running sentences speak for a text.
-    """
+def rules() -> list[Column]:
+    """The rules' votes: 1 for good, -1 for bad, 0 to abstain."""
     c = F.col
 
-    def defect(part: str, whole: str, share: float) -> Column:
-        return F.when(c(part) > share * c(whole), -1).otherwise(0)
+    def at_most(part: str, whole: str, share: float) -> Column:
+        return F.when(c(whole) == 0, 0).when(c(part) > share * c(whole), -1).otherwise(1)
 
-    sentences = F.when((c("n_sentences") >= 1) & c("n_sentences").between(c("n_words") * 0.01, c("n_words") * 0.5), 1).otherwise(0)
     return [
-        (defect("n_symbols", "n_words", 0.25), 0.95, 0.999),
-        (defect("n_repeat_words", "n_words", 0.4), 0.95, 0.999),
-        (defect("n_dup_lines", "n_lines", 0.4), 0.95, 0.999),
-        (defect("n_capitals", "word_chars", 0.4), 0.95, 0.999),
-        (defect("n_shouts", "n_words", 0.25), 0.95, 0.999),
-        (defect("word_chars", "n_words", 20.0), 0.95, 0.999),
-        (sentences, 0.55, 0.8),
+        at_most("n_symbols", "n_words", 0.25),
+        at_most("n_marks", "n_words", 0.3),
+        at_most("n_repeat_words", "n_words", 0.4),
+        at_most("n_dup_lines", "n_lines", 0.4),
+        at_most("n_capitals", "word_chars", 0.4),
+        at_most("n_shouts", "n_words", 0.25),
+        at_most("word_chars", "n_words", 20.0),
+        F.when(c("n_sentences") == 0, -1).when(c("word_chars").between(10 * c("n_sentences"), 400 * c("n_sentences")), 1).otherwise(0),
     ]
 
 
@@ -65,24 +64,29 @@ def measure(text: bytes) -> tuple[int, ...]:
     gone = lambda characters: len(text) - len(text.translate(None, characters))
     return (len(words), len(text) - gone(_NOT_COUNTED), gone(_SYMBOLS), len(lines) - len(set(lines)), repeated,
             len(lines), gone(_CAPITALS), text.count(b"!"),
-            len(_SENTENCE.findall(text)))
+            len(_SENTENCE.findall(text)), len(_MARK.findall(text)))
 
 
-def weigh(votes: np.ndarray, counts: np.ndarray, least: np.ndarray, greatest: np.ndarray, rounds: int = 100) -> np.ndarray:
+def weigh(votes: np.ndarray, counts: np.ndarray, rounds: int = 200) -> np.ndarray:
     """Posterior probability of good for each pattern of votes (1, -1 or 0 for each rule).
 
-    A rule's accuracy and the share of good documents are estimated together. The
-    bounds on the accuracies fix which of the two classes is the good one, and keep a rare
-    defect that no other rule confirms from being explained away by the many good texts.
+    How often each rule votes for bad is estimated once among good texts and once among
+    bad ones, together with the share of good texts. A rule that votes alike in both says
+    nothing, and one that others confirm says much. The only bound is that no rule
+    is worse than chance, which fixes which of the two classes is the good one; PRIOR counts
+    for as many texts as it says, so any larger corpus outweighs it.
     """
-    right, good = (least + greatest) / 2, 0.5
-    cast = votes != 0
+    against, cast = (votes < 0).astype(float), (votes != 0).astype(float)
+    in_good, in_bad = (np.full(votes.shape[1], a / (a + b)) for a, b in PRIOR)
+    good = 0.8
     for _ in range(rounds):
-        pull = votes * np.log(right / (1 - right))
-        posterior = 1 / (1 + np.exp(-np.clip(pull.sum(1) + np.log(good / (1 - good)), -50, 50)))
-        agree = np.where(votes > 0, posterior[:, None], 1 - posterior[:, None]) * cast
-        right = np.clip((counts @ agree + 1) / (counts @ cast + 2), least, greatest)
-        good = float(np.clip((counts @ posterior + 1) / (counts.sum() + 2), 0.05, 0.8))
+        pull = (against * np.log(in_good / in_bad) + (cast - against) * np.log((1 - in_good) / (1 - in_bad))).sum(1)
+        posterior = 1 / (1 + np.exp(-np.clip(pull + np.log(good / (1 - good)), -50, 50)))
+        in_good, in_bad = (((counts * share) @ against + a) / ((counts * share) @ cast + a + b)
+                           for share, (a, b) in zip((posterior, 1 - posterior), PRIOR))
+        chance = (counts @ against + PRIOR[0][0] + PRIOR[1][0]) / (counts @ cast + np.sum(PRIOR))
+        in_good, in_bad = np.minimum(in_good, chance), np.maximum(in_bad, chance)
+        good = (counts @ posterior + 1) / (counts.sum() + 2)
     return posterior
 
 
@@ -102,11 +106,10 @@ def judge(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     rows = docs.select(F.col(id_column).cast("bigint").alias("id"), text_bytes(text_column).alias("text"))
     measured = map_batches(rows, work, "id bigint, " + ", ".join(f"{m} bigint" for m in _MEASURES))
 
-    voted = durable(measured.withColumn("votes", F.array(*[vote for vote, _, _ in rules()])))
+    voted = durable(measured.withColumn("votes", F.array(*rules())))
     patterns = voted.groupBy("votes").count().collect()
     if patterns:
-        posterior = weigh(np.array([r["votes"] for r in patterns]), np.array([r["count"] for r in patterns], float),
-                          *np.array([bounds for _, *bounds in rules()]).T)
+        posterior = weigh(np.array([r["votes"] for r in patterns]), np.array([r["count"] for r in patterns], float))
     else:
         posterior = np.zeros(0)
     table = docs.sparkSession.createDataFrame([(r["votes"], float(p)) for r, p in zip(patterns, posterior)], "votes array<int>, quality double")
