@@ -19,55 +19,79 @@ def _level(line: Column) -> Column:
     return F.length(F.regexp_replace(F.regexp_extract(line, r"^(?:\s*>)+", 0), r"\s", ""))
 
 
-def _passage(lines: Column) -> Column:
-    """The lines without quote marks, blank ones at the ends trimmed."""
-    bare = F.transform(lines, lambda line: F.regexp_replace(line, r"^(?:\s*>)+ ?", ""))
+def _written(lines: Column, level: Column | int) -> Column:
+    """The text of one level without quote marks; lines of other levels leave a blank one."""
+    bare = F.transform(lines, lambda line: F.when(line["level"] == level, line["bare"]).otherwise(""))
     return F.regexp_replace(F.array_join(bare, "\n"), r"^\s+|\s+$", "")
 
 
-def _digest(passage: Column) -> Column:
-    """Null for an empty passage, so that nothing links to it."""
-    plain = F.regexp_replace(F.lower(passage), r"\s+", "")
-    return F.when(plain != "", F.xxhash64(plain))
+def _passages(lines: Column) -> Column:
+    """(level, passage): a hash for what the message wrote itself, and one for what it quotes on the first level."""
+    def of_level(level: int) -> Column:
+        plain = F.regexp_replace(F.lower(_written(lines, level)), r"\s+", "")
+        return F.struct(F.lit(level).alias("level"), F.when(plain != "", F.xxhash64(plain)).alias("passage"))
+
+    return F.filter(F.array(of_level(0), of_level(1)), lambda x: x["passage"].isNotNull())
+
+
+def _keyed(messages: DataFrame, group: str, order: str, text: str) -> DataFrame:
+    """Every row with a key `message` of its own and its place `at` in the group, null orders last."""
+    rows = messages.select(F.col(group).alias("group"), F.col(order).alias("turn"), F.col(text).alias("text")).withColumn("digest", F.xxhash64("text"))
+    equal = Window.partitionBy("group", "turn", "digest").orderBy("digest")
+    return (rows.withColumn("copy", F.row_number().over(equal)).withColumn("message", F.xxhash64("group", F.col("turn").isNull(), "turn", "digest", "copy"))
+            .withColumn("at", F.struct(F.col("turn").isNull().alias("last"), "turn", "digest", "copy", "message")))
+
+
+def _originals(read: DataFrame) -> DataFrame:
+    """(message, original): the earlier message that each reply quotes, as its place `at`.
+
+    The nearest quoted level that an earlier message wrote itself decides; of several such
+    messages, the one that shares most passages with the reply, and the latest of equals.
+    To stay linear in the messages, only the latest writer of each quoted passage is
+    compared: an earlier one is missed if every passage it shares was written again since.
+    """
+    held = read.select("group", "message", "at", F.inline("passages"))
+    quoted = held.where("level > 0")
+    asked = (quoted.withColumn("up", F.lit(1)).withColumn("level", F.col("level") - 1)
+             .union(quoted.where("level > 1").withColumn("up", F.col("level")).withColumn("level", F.lit(0))))
+    before = Window.partitionBy("group", "passage").orderBy("at", F.desc("up")).rowsBetween(Window.unboundedPreceding, -1)
+    written = held.where("level = 0").withColumn("up", F.lit(0))
+    found = (written.union(asked.where("level = 0")).withColumn("original", F.last(F.when(F.col("up") == 0, F.col("at")), ignorenulls=True).over(before))
+             .where("up > 0 and original is not null").select("message", "up", "original").distinct())
+    shared = (found.join(asked.select("message", "up", "level", "passage"), ["message", "up"])
+              .join(held.select(F.col("message").alias("writer"), F.col("level").alias("at_level"), F.col("passage").alias("same")),
+                    F.expr("original.message = writer and level = at_level and passage = same"))
+              .groupBy("message", "up", "original").count())
+    return shared.groupBy("message").agg(F.max(F.struct(-F.col("up"), "count", "original"))["original"].alias("original"))
 
 
 def link_replies(messages: DataFrame, group: str = "conv_id", order: str = "turn", text: str = "text") -> DataFrame:
-    """(group, order, reply_to, opening, depth, quote_levels, own_text) for every message.
+    """(group, order, message, reply_to, reply_to_message, opening, opening_message, depth, quote_levels, own_text) for every row.
 
     group is the mailbox, list or channel in which messages quote each other, and order
-    their order there. reply_to is the latest earlier message of the group whose own text
-    is the passage quoted on the first level, null if there is none; opening is the first
-    message of the conversation and depth the number of replies down to this one, so
-    sorting by opening, depth and order gives a conversation in reply order. Null and
-    empty texts quote nothing and are quoted by nobody. Rows that repeat group and order
-    are merged into the one with the smallest text. Messages with a null order are left
-    out. An empty table gives an empty result; other columns are ignored.
+    their order there; message is a key of the row's own, also where group and order repeat.
+    reply_to is the earlier message of the group that this one quotes, null if there is
+    none; opening is the first message of the conversation and depth the number of replies
+    down to this one, so sorting by opening, depth and order gives a conversation in reply
+    order. Both are given by order and by key. Messages with a null order come last in their
+    group. Null and empty texts quote nothing and are quoted by nobody. An empty table gives
+    an empty result; other columns are ignored.
     """
-    lines = F.split(F.coalesce(F.col("text"), F.lit("")), r"\r?\n")
-    rows = (messages.select(F.col(group).alias("group"), F.col(order).alias("at"), F.col(text).alias("text")).where(F.col("at").isNotNull())
-            .groupBy("group", "at").agg(F.min("text").alias("text")).withColumn("lines", lines)
-            .select("group", "at", _passage(F.filter("lines", lambda x: _level(x) == 0)).alias("own_text"),
-                    _passage(F.filter("lines", lambda x: _level(x) == 1)).alias("quoted"),
-                    F.array_max(F.transform("lines", _level)).alias("quote_levels")))
-    read = durable(rows.select("group", "at", "own_text", "quote_levels", _digest(F.col("own_text")).alias("own"), _digest(F.col("quoted")).alias("quoted")))
-
-    # One pass in order over originals and quotes of the same passage finds the latest original.
-    originals = read.where("own is not null").select("group", F.col("own").alias("passage"), "at", F.col("at").alias("original"))
-    quotes = read.where("quoted is not null").select("group", F.col("quoted").alias("passage"), "at", F.lit(None).cast(read.schema["at"].dataType).alias("original"))
-    before = Window.partitionBy("group", "passage").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
-    links = (originals.withColumn("quote", F.lit(False)).union(quotes.withColumn("quote", F.lit(True)))
-             .withColumn("reply_to", F.max("original").over(before)).where("quote").select("group", "at", "reply_to"))
-    linked = read.alias("m").join(links.alias("l"), F.expr("m.group <=> l.group and m.at = l.at"), "left").select("m.group", "m.at", "l.reply_to", "m.quote_levels", "m.own_text")
-
-    # Every message points to one further up; doubling the distance reaches the opening.
-    up = durable(linked.select("group", "at", F.coalesce("reply_to", "at").alias("opening"), F.col("reply_to").isNotNull().cast("int").alias("depth")))
-    while True:
-        further = (up.alias("m").join(up.alias("p"), F.expr("m.group <=> p.group and m.opening = p.at"))
-                   .select("m.group", "m.at", F.col("p.opening"), (F.col("m.depth") + F.when(F.expr("m.at = m.opening"), 0).otherwise(F.col("p.depth"))).alias("depth"),
-                           F.expr("p.opening <> m.opening").alias("moved")))
-        further = durable(further)
-        up = further.drop("moved")
-        if not further.where("moved").take(1):
-            break
-    return (linked.alias("m").join(up.alias("u"), F.expr("m.group <=> u.group and m.at = u.at"))
-            .select(F.col("m.group").alias(group), F.col("m.at").alias(order), "reply_to", "opening", "depth", "quote_levels", "own_text"))
+    lines = F.transform(F.split(F.coalesce(F.col("text"), F.lit("")), r"\r?\n"),
+                        lambda line: F.struct(_level(line).alias("level"), F.regexp_replace(line, r"^(?:\s*>)+ ?", "").alias("bare")))
+    read = durable(_keyed(messages, group, order, text).withColumn("lines", lines)
+                   .select("group", "turn", "message", "at", _written(F.col("lines"), 0).alias("own_text"),
+                           F.array_max(F.col("lines.level")).alias("quote_levels"), _passages(F.col("lines")).alias("passages")))
+    linked = durable(read.select("message", "at").join(_originals(read), "message", "left"))
+
+    # Every message points to one further up; doubling the distance reaches the opening, and
+    # messages that have reached it take no more part.
+    top = F.col("original").isNull()
+    up = linked.select("message", F.coalesce("original", "at").alias("opening"), F.when(top, 0).otherwise(1).alias("depth"), top.alias("there"))
+    while up.where("not there").take(1):
+        further = (up.where("not there").alias("m").join(up.alias("p"), F.expr("m.opening.message = p.message"))
+                   .select("m.message", "p.opening", (F.col("m.depth") + F.col("p.depth")).alias("depth"), "p.there"))
+        up = durable(up.where("there").union(further))
+    return (read.join(linked.select("message", "original"), "message").join(up.drop("there"), "message")
+            .select(F.col("group").alias(group), F.col("turn").alias(order), "message", F.col("original.turn").alias("reply_to"), F.col("original.message").alias("reply_to_message"),
+                    F.col("opening.turn").alias("opening"), F.col("opening.message").alias("opening_message"), "depth", "quote_levels", "own_text"))
