@@ -1,9 +1,10 @@
 """Rebuild conversations from quoted replies, with built-in DataFrame functions only.
 
 A reply quotes what it answers in lines that start with `>`, once more for every further
-level. The passage it quotes on the first level is the text that its original wrote
-itself; hashes of the two, free of case and white space, link them. Following the links up
-gives each message its conversation and its place there, and the quotes can go.
+level. What it quotes on one level stands a level higher in its original. Hashes of lines,
+paragraphs and whole levels, free of case and white space, link the two, so a reply that
+quotes only a part is linked as well. Following the links up gives each message its
+conversation and its place there, and the quotes can go.
 """
 
 from __future__ import annotations
@@ -25,13 +26,25 @@ def _written(lines: Column, level: Column | int) -> Column:
     return F.regexp_replace(F.array_join(bare, "\n"), r"^\s+|\s+$", "")
 
 
+def _plain(text: Column) -> Column:
+    """The text's distinct lines and paragraphs and the text as a whole, without white space."""
+    parts = F.concat(F.array(text), F.split(text, r"\n\s*\n"), F.split(text, r"\n"))
+    return F.filter(F.array_distinct(F.transform(parts, lambda part: F.regexp_replace(part, r"\s+", ""))), lambda part: part != "")
+
+
 def _passages(lines: Column) -> Column:
-    """(level, passage): a hash for what the message wrote itself, and one for what it quotes on the first level."""
-    def of_level(level: int) -> Column:
-        plain = F.regexp_replace(F.lower(_written(lines, level)), r"\s+", "")
-        return F.struct(F.lit(level).alias("level"), F.when(plain != "", F.xxhash64(plain)).alias("passage"))
+    """(level, passage): a hash for every line, every paragraph and the whole of each level.
 
-    return F.filter(F.array(of_level(0), of_level(1)), lambda x: x["passage"].isNotNull())
+    The whole is also hashed with each passage that it answers, which tells short answers apart.
+    """
+    def of_level(level: Column) -> Column:
+        text = F.lower(_written(lines, level))
+        whole = F.regexp_replace(text, r"\s+", "")
+        answered = F.when(whole != "", _plain(F.lower(_written(lines, level + 1)))).otherwise(F.array().cast("array<string>"))
+        hashes = F.concat(F.transform(_plain(text), lambda part: F.xxhash64(part)), F.transform(answered, lambda part: F.xxhash64(whole, part)))
+        return F.transform(hashes, lambda passage: F.struct(level.alias("level"), passage.alias("passage")))
+
+    return F.flatten(F.transform(F.array_distinct(F.transform(lines, lambda line: line["level"])), of_level))
 
 
 def _keyed(messages: DataFrame, group: str, order: str, text: str) -> DataFrame:
