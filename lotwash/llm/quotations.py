@@ -97,14 +97,15 @@ def link_replies(messages: DataFrame, group: str = "conv_id", order: str = "turn
                            F.array_max(F.col("lines.level")).alias("quote_levels"), _passages(F.col("lines")).alias("passages")))
     linked = durable(read.select("message", "at").join(_originals(read), "message", "left"))
 
-    # Every message points to one further up; doubling the distance reaches the opening, and
-    # messages that have reached it take no more part.
-    top = F.col("original").isNull()
-    up = linked.select("message", F.coalesce("original", "at").alias("opening"), F.when(top, 0).otherwise(1).alias("depth"), top.alias("there"))
-    while up.where("not there").take(1):
-        further = (up.where("not there").alias("m").join(up.alias("p"), F.expr("m.opening.message = p.message"))
-                   .select("m.message", "p.opening", (F.col("m.depth") + F.col("p.depth")).alias("depth"), "p.there"))
-        up = durable(up.where("there").union(further))
-    return (read.join(linked.select("message", "original"), "message").join(up.drop("there"), "message")
+    # Every message points to one further up; doubling the distance reaches the opening.
+    up = linked.select("message", F.coalesce("original", "at").alias("opening"), F.col("original").isNotNull().cast("int").alias("depth"))
+    while True:
+        further = durable(up.alias("m").join(up.alias("p"), F.expr("m.opening.message = p.message"))
+                          .select("m.message", "p.opening", (F.col("m.depth") + F.when(F.expr("m.message = p.message"), 0).otherwise(F.col("p.depth"))).alias("depth"),
+                                  F.expr("p.opening.message <> m.opening.message").alias("moved")))
+        up = further.drop("moved")
+        if not further.where("moved").take(1):
+            break
+    return (read.join(linked.select("message", "original"), "message").join(up, "message")
             .select(F.col("group").alias(group), F.col("turn").alias(order), "message", F.col("original.turn").alias("reply_to"), F.col("original.message").alias("reply_to_message"),
                     F.col("opening.turn").alias("opening"), F.col("opening.message").alias("opening_message"), "depth", "quote_levels", "own_text"))
