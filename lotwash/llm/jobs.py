@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwash.llm import (byte_pairs, decontaminate, license_scan, near_copies, page_text, pseudo_likelihood, quality,
-                         repeated_passages, toxicity)
+from lotwash.llm import (byte_pairs, decontaminate, exact_copies, license_scan, near_copies, page_text, pseudo_likelihood,
+                         quality, ranked_search, repeated_passages, toxicity)
 from lotwash.llm.frames import WORD_GAP
 
 #: The vocabulary file's name in the folder that TOKENIZER_DIR names.
@@ -82,3 +82,16 @@ def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
 def licences(spark: SparkSession, folder: str) -> DataFrame:
     """Licences that every document names."""
     return license_scan.find_licences(_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Which document keeps each document's text, letter case of A-Z aside."""
+    found = exact_copies.exact_copies(_table(spark, folder, "documents"))
+    return found.select(F.col("id").alias("doc_id"), F.col("owner").alias("keep_id"), F.col("copies").alias("group_size"),
+                        F.col("id").eqNullSafe(F.col("owner")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    found = ranked_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select("item_id", "rank", F.col("id").alias("doc_id"), "score")
