@@ -19,6 +19,7 @@ from __future__ import annotations
 import json
 import re
 from array import array
+from functools import lru_cache
 
 import pyarrow as pa
 import regex
@@ -32,8 +33,8 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 #: Where a blank is followed by more white space or ends the text.
 CROWDED = re.compile(r" (?:\s|$)")
 CHUNKS = re.compile(r" ?[^ ]+")
-#: Pieces and arcs kept per task; a full table starts over, which only costs time.
-KEPT = 300_000
+#: Encoded pieces and arcs that a worker keeps, some 40 MB; a full table starts over, which only costs time.
+KEPT = 200_000
 
 
 def _byte_symbols() -> dict[str, int]:
@@ -68,8 +69,7 @@ class Automaton:
         self.cut = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self.last = len(self.merged) + 1
         self.arcs: dict[int, bool] = {}
-        self.pieces: dict[str, bytes] = {}
-        self.chunks: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}
         self._lay_labels()
 
     def _lay_labels(self) -> None:
@@ -159,28 +159,24 @@ class Automaton:
                 dead.add((start, last))
                 token = shorter[last]
 
-    def _piece(self, piece: str) -> bytes:
-        packed = self.pieces.get(piece)
-        if packed is None:
-            packed = array("I", self._path(piece.encode())).tobytes()
-            if len(self.pieces) >= KEPT:
-                self.pieces.clear()
-            if len(piece) <= 64:
-                self.pieces[piece] = packed
+    def _keep(self, part: str, packed: bytes) -> bytes:
+        if len(part) <= 64:
+            if len(self.known) >= KEPT:
+                self.known.clear()
+            self.known[part] = packed
         return packed
 
+    def _piece(self, piece: str) -> bytes:
+        return self.known.get(piece) or self._keep(piece, array("I", self._path(piece.encode())).tobytes())
+
     def _chunk(self, chunk: str) -> bytes:
-        packed = b"".join(map(self._piece, PIECES.findall(chunk)))
-        if len(self.chunks) >= KEPT:
-            self.chunks.clear()
-        if len(chunk) <= 64:
-            self.chunks[chunk] = packed
-        return packed
+        pieces = PIECES.findall(chunk)
+        return self._piece(chunk) if len(pieces) == 1 else self._keep(chunk, b"".join(map(self._piece, pieces)))
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
         out: list[bytes] = []
-        known, make = self.chunks.get, self._chunk
+        known, make = self.known.get, self._chunk
         for part in self.cut.split(text) if self.cut and self.cut.search(text) else (text,):
             if part in self.special:
                 out.append(array("I", [self.special[part]]).tobytes())
@@ -206,17 +202,20 @@ def _read_vocabulary(path: str) -> str:
         return file.read()
 
 
+@lru_cache(maxsize=1)
+def _automaton(vocabulary: str) -> Automaton:
+    """Built once in every worker, however many tasks it runs."""
+    return Automaton(vocabulary)
+
+
 def _on_tasks(rows: DataFrame, vocabulary_path: str, work, schema: str) -> DataFrame:
     """Run `work(automaton, batch)`; the vocabulary file, fixed in size, is broadcast as text."""
     vocabulary = rows.sparkSession.sparkContext.broadcast(_read_vocabulary(vocabulary_path))
-    built: list[Automaton] = []
+    return map_batches(rows, lambda batch: work(_automaton(vocabulary.value), batch), schema, slice_rows=1000)
 
-    def run(batch: pa.RecordBatch) -> dict:
-        if not built:
-            built.append(Automaton(vocabulary.value))
-        return work(built[0], batch)
 
-    return map_batches(rows, run, schema)
+def _texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    return docs.select(F.col(id_column).cast("bigint").alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
 
 
 def encode(docs: DataFrame, vocabulary_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -230,8 +229,7 @@ def encode(docs: DataFrame, vocabulary_path: str, id_column: str = "doc_id", tex
         texts = batch.column("text").to_pylist()
         return {"id": batch.column("id"), "ids": pa.array(map(automaton.encode, texts), pa.binary())}
 
-    rows = docs.select(F.col(id_column).cast("bigint").alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    return _on_tasks(rows, vocabulary_path, work, "id bigint, ids binary")
+    return _on_tasks(_texts(docs, id_column, text_column), vocabulary_path, work, "id bigint, ids binary")
 
 
 def decode(encoded: DataFrame, vocabulary_path: str) -> DataFrame:
@@ -241,3 +239,12 @@ def decode(encoded: DataFrame, vocabulary_path: str) -> DataFrame:
         return {"id": batch.column("id"), "ids": batch.column("ids"), "text": pa.array(texts, pa.string())}
 
     return _on_tasks(encoded.select("id", "ids"), vocabulary_path, work, "id bigint, ids binary, text string")
+
+
+def round_trip(docs: DataFrame, vocabulary_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """(id, ids, text): what `encode` and then `decode` give, with one pass through a worker instead of two."""
+    def work(automaton: Automaton, batch: pa.RecordBatch) -> dict:
+        ids = [automaton.encode(x) for x in batch.column("text").to_pylist()]
+        return {"id": batch.column("id"), "ids": pa.array(ids, pa.binary()), "text": pa.array(map(automaton.decode, ids), pa.string())}
+
+    return _on_tasks(_texts(docs, id_column, text_column), vocabulary_path, work, "id bigint, ids binary, text string")

@@ -21,17 +21,19 @@ def text_bytes(column: str | Column) -> Column:
     return F.coalesce(F.col(column) if isinstance(column, str) else column, F.lit("")).cast("binary")
 
 
-def map_batches(rows: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str | StructType) -> DataFrame:
+def map_batches(rows: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str | StructType,
+                slice_rows: int = 1 << 20) -> DataFrame:
     """Apply `work` to every Arrow batch; it returns the output columns by name.
 
-    Batches are independent of each other, so a lost task is simply run again.
+    Batches are independent of each other, so a lost task is simply run again. With
+    `slice_rows`, `work` gets so many rows at a time, for results as large as their texts.
     """
     names = schema.names if isinstance(schema, StructType) else re.findall(r"(?:^|, )(\w+) ", schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                made = work(batch)
+            for at in range(0, batch.num_rows, slice_rows):
+                made = work(batch.slice(at, slice_rows))
                 yield pa.RecordBatch.from_arrays(
                     [x if isinstance(x := made[n], pa.Array) else pa.array(x) for n in names], names)
 

@@ -53,8 +53,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
-    encoded = byte_pairs.encode(_table(spark, folder, "documents"), vocabulary_path())
-    return byte_pairs.decode(encoded, vocabulary_path()).select(
+    return byte_pairs.round_trip(_table(spark, folder, "documents"), vocabulary_path()).select(
         F.col("id").alias("doc_id"), (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
 
