@@ -43,8 +43,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """(doc_id, n_tokens, ids, text): token ids, and the text that they decode to."""
-    encoded = byte_pairs.encode(docs, jobs.vocabulary_path())
-    return byte_pairs.decode(encoded, jobs.vocabulary_path()).select(
+    return byte_pairs.round_trip(docs, jobs.vocabulary_path()).select(
         F.col("id").alias("doc_id"), (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), "ids", "text")
 
 
