@@ -13,8 +13,9 @@ from lotwash.operators import analytics as an
 from lotwash.operators import noise
 from lotwash.operators import quality as q
 from lotwash.operators.rows import keep_since, rename_columns
+from lotwash.plans import deliveries, names
 from lotwash.plans.feeds import delivery_outcomes
-from lotwash.plans.listings import LANDED_KEYS, clean, curate, curated_columns
+from lotwash.plans.listings import LANDED_KEYS, clean, curate, curated_columns, draw_keys
 from lotwash.plans.listings import skewed_make_years, skewed_pair_count
 from lotwash.plans.upkeep import standard_spellings
 from lotwash.sources.files import read_table
@@ -43,12 +44,18 @@ def make_spelling_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return standard_spellings(_landed(spark, data_dir), "make_cell").toDF("car_make", "standard_make", "rows")
 
 
-def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, LANDED)
+def misspelled_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Makes and models that are probably typing errors of a far more common name."""
+    return names.misspelled_names(_landed(spark, data_dir))
+
+
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the form of each file's cells differs from the 20 files before it."""
+    return deliveries.delivery_drift(_landed(spark, data_dir))
 
 
-def _keys():
-    return [F.col(k) for k in LANDED_KEYS]
+def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, LANDED)
 
 
 def check_min_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,13 +217,15 @@ def per_file_gate_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def misplace_mileage(spark: SparkSession, data_dir: str) -> DataFrame:
     """About 2% of raw mileage cells overwritten by a dollar amount."""
-    out = noise.misplace_values(_landed(spark, data_dir), _keys(), "mileage_cell", 0.02, 5000, 80000, SEED)
+    df = _landed(spark, data_dir)
+    out = noise.misplace_values(df, list(draw_keys(df).values()), "mileage_cell", 0.02, 5000, 80000, SEED)
     return out.select(*KEYS, F.col("mileage_cell").alias("mileage"))
 
 
 def pad_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
     """About 5% of non-empty raw cells padded with two spaces on each side."""
-    out = noise.pad_whitespace(_landed(spark, data_dir), _keys(), CELL_COLUMNS, 0.05, "  ", SEED)
+    df = _landed(spark, data_dir)
+    out = noise.pad_whitespace(df, list(draw_keys(df).values()), CELL_COLUMNS, 0.05, "  ", SEED)
     return out.select(*KEYS, *CELL_COLUMNS)
 
 

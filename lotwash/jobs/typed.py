@@ -13,6 +13,7 @@ from lotwash.operators import analytics as an
 from lotwash.operators import noise
 from lotwash.operators import quality as q
 from lotwash.operators.rows import drop_incomplete, keep_between
+from lotwash.plans import offers
 from lotwash.plans.listings import curate
 from lotwash.plans.synthetic import dirty_listing_cells
 from lotwash.sources.files import random_dimension, read_table
@@ -133,6 +134,16 @@ def same_make_pair_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.pair_count(_typed(spark, data_dir), "car_make")
 
 
+def price_outliers_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Asking prices far outside the middle half of their model's prices."""
+    return offers.price_outliers(_typed(spark, data_dir))
+
+
+def same_car_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of listings that offer the same car again, price and mileage nearly unchanged."""
+    return offers.same_car_groups(_typed(spark, data_dir))
+
+
 def distinct_make_model_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (make, model, year) soft keys, NULL equal to NULL."""
     return _typed(spark, data_dir).select(*SOFT_KEY).distinct()
@@ -265,7 +276,7 @@ REPLICATE_LISTINGS_SQL = "SELECT t.* FROM typed_listings t, range(2000) r"
 
 RANDOM_DIMENSION_CROSS_SQL = "SELECT t.* FROM typed_listings t, range(100) r"
 
-SAME_MAKE_PAIR_COUNT_SQL = """SELECT CAST(coalesce(sum(n * n), 0) AS BIGINT) AS pairs FROM
+SAME_MAKE_PAIR_COUNT_SQL = """SELECT CAST(coalesce(sum(n * n), 0) AS DECIMAL(38, 0)) AS pairs FROM
     (SELECT count(*) AS n FROM typed_listings WHERE car_make IS NOT NULL GROUP BY car_make) g"""
 
 DISTINCT_MAKE_MODEL_YEAR_SQL = "SELECT DISTINCT car_make, model_name, year FROM typed_listings"

@@ -71,10 +71,9 @@ def sort_by_count(df: DataFrame, count_col: str = "cnt", ties: Sequence[str] = (
 def pair_count(df: DataFrame, key: str = "car_make") -> DataFrame:
     """One row, `pairs`: the number of rows an inner self equi-join on key would give.
 
-    Sum over non-NULL keys of the squared group size; 0 on empty input.
+    Sum over non-NULL keys of the squared group size, exact beyond 64 bits; 0 on empty input.
     """
-    groups = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    return groups.agg(F.coalesce(F.sum(F.col("n") * F.col("n")), F.lit(0)).cast("bigint").alias("pairs"))
+    return weighted_pair_count(df.groupBy(key).agg(F.count(F.lit(1)).alias("n")), key, "n")
 
 
 def duplicate_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -24,6 +24,7 @@ from lotwash.config import (
 from lotwash.functions.parsing import has_four_digits, is_missing
 from lotwash.operators import quality as q
 from lotwash.operators.joins import bounded_broadcast
+from lotwash.plans.deliveries import MISSING_SHARES, with_verdict
 from lotwash.plans.listings import curate, curated_columns, type_columns
 from lotwash.sources.feeds import SLOTS, FeedBatch
 from lotwash.sources.sinks import read_partitioned, write_partitioned
@@ -100,11 +101,6 @@ def delivery_outcomes(landed: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS) ->
         *[F.count_if(is_missing(c)).alias("m_" + c) for c in CRITICAL_CELLS],
         F.count_if(has_four_digits("year_cell")).alias("cov"),
     )
-    names = ["make_missing", "model_missing", "year_missing", "price_missing", "mileage_missing"]
-    shares = [q.share(F.col("m_" + c), F.col("rows")).alias(n) for c, n in zip(CRITICAL_CELLS, names)]
-    out = stats.select("source_file", "landed_at", "rows", *shares,
-                       q.share(F.col("cov"), F.col("rows")).alias("year_coverage"))
-    bad = (F.col("rows") < th.min_rows) | (F.col("year_coverage") < th.min_year_coverage)
-    for n in names:
-        bad = bad | (F.col(n) > th.max_missing_share)
-    return out.withColumn("verdict", F.when(bad, "fail").otherwise("pass"))
+    shares = [q.share(F.col("m_" + c), F.col("rows")).alias(n) for c, n in zip(CRITICAL_CELLS, MISSING_SHARES)]
+    return with_verdict(stats.select("source_file", "landed_at", "rows", *shares,
+                                     q.share(F.col("cov"), F.col("rows")).alias("year_coverage")), th)

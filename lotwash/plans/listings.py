@@ -11,7 +11,8 @@ import datetime as dt
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -171,18 +172,24 @@ def as_cells(df: DataFrame) -> DataFrame:
     return rename_columns(df, {h: c for c, h in CELL_TO_HEADER.items()})
 
 
-def draw_keys(landed: DataFrame) -> list[str]:
-    """Columns that key a landed row's random draws: its landing key, or for rows read
-    straight from a CSV file, its cells (equal rows then draw alike)."""
-    if all(k in landed.columns for k in LANDED_KEYS):
-        return list(LANDED_KEYS)
-    return [c for c in CELL_TO_HEADER if c in landed.columns]
+def draw_keys(landed: DataFrame) -> dict[str, Column]:
+    """What keys a landed row's random draws: its landing key, or for rows read straight from
+    a CSV file, its cells; and its place in a Parquet file, so that copies of a row draw
+    apart. Equal rows from other sources draw alike."""
+    names = LANDED_KEYS if all(k in landed.columns for k in LANDED_KEYS) else [c for c in CELL_TO_HEADER if c in landed.columns]
+    keys = {"_key_" + k: F.col(k) for k in names}
+    place = {"_key_file": F.col("_metadata.file_name"), "_key_row": F.col("_metadata.row_index")}
+    try:
+        landed.select(*place.values())
+    except AnalysisException:
+        return keys
+    return keys | place
 
 
 def analytics_base(landed: DataFrame) -> DataFrame:
     """make as stored, parsed price, mileage and year, plus the columns keying draws."""
     return landed.select(
-        *[F.col(k).alias("_key_" + k) for k in draw_keys(landed)],
+        *[c.alias(n) for n, c in draw_keys(landed).items()],
         F.col("make_cell").alias("car_make"),
         parse_number("price_cell").alias("price_usd"),
         parse_number("mileage_cell").alias("mileage_km"),

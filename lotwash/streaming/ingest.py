@@ -14,6 +14,7 @@ folder named by the batch id, so a replayed batch overwrites instead of appendin
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,8 @@ from lotwash.sources.feeds import FeedBatch
 log = logging.getLogger(__name__)
 
 
-def _source(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None) -> DataFrame:
+def stream_files(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """The rows of Parquet files as they land in a folder."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -44,7 +46,7 @@ def start_curation(spark: SparkSession, landing: str, schema: StructType, output
     audit_timestamp is the time of the batch that processed the row. With
     available_now the stream processes what has landed and stops.
     """
-    rows = _source(spark, landing, schema, files_per_batch)
+    rows = stream_files(spark, landing, schema, files_per_batch)
     curated = curate(clean(rows), as_of_year, run_ts=None, cutoff=None, th=th)
     writer = (curated.select(*curated_columns())
               .writeStream.format("parquet")
@@ -62,28 +64,36 @@ def read_curated_output(spark: SparkSession, output: str, schema: StructType) ->
     return spark.read.schema(empty.schema).parquet(output).select(*curated_columns())
 
 
-def start_file_validation(spark: SparkSession, inbox: str, schema: StructType, reports: str,
-                          checkpoint: str, files_per_batch: int | None = None,
-                          available_now: bool = True,
-                          th: Thresholds = DEFAULT_THRESHOLDS) -> StreamingQuery:
-    """Starts validating dropped files as they land in `inbox`, one report row per file
-    and check, written under `reports` per batch."""
+def start_summaries(rows: DataFrame, output: str, checkpoint: str, summarize: Callable[[DataFrame], DataFrame],
+                    available_now: bool = True) -> StreamingQuery:
+    """Starts writing what `summarize` makes of every arriving batch to a folder of its own.
 
-    def validate_batch(lines: DataFrame, batch_id: int) -> None:
-        lines.persist(StorageLevel.MEMORY_AND_DISK)
+    The folder is named by the batch id, so a batch repeated after a stop replaces what its
+    first try left.
+    """
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            file_reports(FeedBatch.of(lines), th).write.mode("overwrite").parquet(f"{reports}/batch_id={batch_id}")
+            summarize(batch).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
         finally:
-            lines.unpersist()
-        log.info("validated arrival batch %d", batch_id)
+            batch.unpersist()
+        log.info("wrote arrival batch %d to %s", batch_id, output)
 
-    writer = (_source(spark, inbox, schema, files_per_batch)
-              .writeStream.foreachBatch(validate_batch)
-              .option("checkpointLocation", checkpoint))
+    writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def start_file_validation(spark: SparkSession, inbox: str, schema: StructType, reports: str,
+                          checkpoint: str, files_per_batch: int | None = None,
+                          available_now: bool = True,
+                          th: Thresholds = DEFAULT_THRESHOLDS) -> StreamingQuery:
+    """Starts validating dropped files as they land in `inbox`, one report row per file
+    and check, written under `reports` per batch."""
+    return start_summaries(stream_files(spark, inbox, schema, files_per_batch), reports, checkpoint,
+                           lambda lines: file_reports(FeedBatch.of(lines), th), available_now)
+
+
 def read_file_reports(spark: SparkSession, reports: str) -> DataFrame:
     """Every committed per-file report row."""
     return spark.read.parquet(reports).select(

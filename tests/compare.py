@@ -13,7 +13,7 @@ TABLES = ("listing_rows", "feed_lines", "typed_listings")
 
 SPARK_TYPE_OF = {
     "VARCHAR": "string", "BIGINT": "bigint", "INTEGER": "int", "FLOAT": "float", "DOUBLE": "double",
-    "BOOLEAN": "boolean", "DATE": "date", "TIMESTAMP WITH TIME ZONE": "timestamp",
+    "BOOLEAN": "boolean", "DECIMAL(38,0)": "decimal(38,0)", "DATE": "date", "TIMESTAMP WITH TIME ZONE": "timestamp",
 }
 
 

@@ -1,14 +1,17 @@
 """Dirty-data operators: exact forms, rates within three binomial standard deviations,
 and repeatable output for a seed (listings made up for the test)."""
 
+import datetime as dt
 import math
 
 from pyspark.sql import functions as F
 
-from lotwash.config import MISSING_MARKERS
+from lotwash.config import CELL_COLUMNS, MISSING_MARKERS
 from lotwash.functions import parse_count, parse_number, parse_year
+from lotwash.jobs import landed as landed_jobs
 from lotwash.operators import analytics as an
 from lotwash.operators import noise
+from lotwash.plans import listings as lp
 
 N = 20000
 
@@ -124,3 +127,15 @@ def test_dirty_cells_profiles(spark):
     assert all(r["status"] == "pass" for r in q.raw_gate(passing).collect())
     again = dirty_listing_cells(keys, ["k"], seed=42, passing=True)
     assert passing.exceptAll(again).count() == 0
+
+
+def test_copies_of_a_row_draw_apart_and_repeatably(spark, tmp_path):
+    """A thousand equal landed rows, made up for the test."""
+    row = ("landing/a.csv", 7, dt.datetime(2026, 1, 1), *["12"] * len(CELL_COLUMNS))
+    schema = "source_file string, line_no bigint, landed_at timestamp, " + ", ".join(f"{c} string" for c in CELL_COLUMNS)
+    spark.createDataFrame([row] * 1000, schema).write.parquet(str(tmp_path / "listing_rows.parquet"))
+    for job in (landed_jobs.misplace_mileage, landed_jobs.pad_whitespace):
+        first, second = (sorted(map(tuple, job(spark, str(tmp_path)).collect())) for _ in range(2))
+        assert first == second and len(set(first)) > 5
+    parts = lp.skewed_parts(spark.read.parquet(str(tmp_path / "listing_rows.parquet"))).where("car_make = 'Toyota'")
+    assert parts.select("weight").distinct().count() > 20
