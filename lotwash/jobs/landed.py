@@ -17,6 +17,7 @@ from lotwash.plans import deliveries, names
 from lotwash.plans.feeds import delivery_outcomes
 from lotwash.plans.listings import LANDED_KEYS, clean, curate, curated_columns, draw_keys
 from lotwash.plans.listings import skewed_make_years, skewed_pair_count
+from lotwash.plans.recovery import meant_values
 from lotwash.plans.upkeep import standard_spellings
 from lotwash.sources.files import read_table
 
@@ -44,6 +45,11 @@ def make_spelling_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return standard_spellings(_landed(spark, data_dir), "make_cell").toDF("car_make", "standard_make", "rows")
 
 
+def values_by_meaning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year, price, mileage and owners of every landed row as the dealer meant them."""
+    return _landed(spark, data_dir).select(*KEYS, *[c.alias(n) for n, c in meant_values(AS_OF_YEAR).items()])
+
+
 def misspelled_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Makes and models that are probably typing errors of a far more common name."""
     return names.misspelled_names(_landed(spark, data_dir))
