@@ -11,6 +11,8 @@ similarity of the two shingle bags.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,7 +64,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_column: str =
     (the first of equals). Words are runs of letters and digits in lower case, so case,
     punctuation and white space make no difference. Similarity is the shared part of the
     two bags of word shingles, repeats counted. Null and wordless texts hold nothing and
-    are held nowhere. Repeated documents are reported each, repeated items once. Empty
+    are held nowhere. An item of fewer words than a shingle is found where all its words
+    stand in a row. Repeated documents are reported each, repeated items once. Empty
     tables give an empty result; other columns are ignored.
     """
     items = (benchmark.select(F.col(item_id_column).alias("item_id"), _words(F.col(item_text_column)).alias("words"))
@@ -73,7 +76,10 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_column: str =
     texts = docs.where(F.col(text_column).isNotNull()).select(text_key.alias("key"), _words(F.col(text_column)).alias("words"))
 
     seeds = items.select("length", F.posexplode("item_shingles").alias("offset", "shingle")).distinct()
-    hits = (texts.select("key", F.posexplode(_shingles("words", shingle_words)).alias("at", "shingle"))
+    # Items shorter than a shingle are one run of their own length, so documents are cut into such runs too.
+    short = [r["length"] for r in items.where(F.col("length") < shingle_words).select("length").distinct().collect()]
+    runs = [texts.select("key", F.posexplode(_shingles("words", size)).alias("at", "shingle")) for size in (shingle_words, *short)]
+    hits = (reduce(DataFrame.union, runs)
             .join(bounded_broadcast(seeds, seeds.count()), "shingle")
             .select("key", F.struct(F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start"), "length").alias("window"))
             .groupBy("key").agg(F.collect_set("window").alias("windows")))
