@@ -92,7 +92,9 @@ def find_licences(docs: DataFrame, id_column: str = "doc_id", text_column: str =
             for at, word in enumerate(notice.split())]
     templates = spark.createDataFrame(rows, "notice int, label string, at int, word string, in_phrase boolean")
     vocabulary = F.array(*[F.lit(w) for w in sorted({r[3] for r in rows})])
-    seen = licensed.select(F.explode(F.array_intersect("words", vocabulary)).alias("word")).groupBy("word").count()
+    # How rare a word is shows in all documents: among those that name a licence, its words are common.
+    seen = (docs.where(F.col(text_column).isNotNull()).select(F.explode(F.array_intersect(_words(_lower(F.col(text_column))), vocabulary)).alias("word"))
+            .groupBy("word").count())
     rarity = {r["word"]: r["count"] for r in seen.collect()}
     rare = {(n, at) for n in range(len(NOTICES))
             for _, at in sorted((rarity.get(word, 0), at) for m, _, at, word, _ in rows if m == n)[:RARE_WORDS]}
