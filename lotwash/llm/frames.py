@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -49,3 +50,10 @@ def durable(rows: DataFrame) -> DataFrame:
     if not context.getCheckpointDir():
         context.setCheckpointDir(session.shared_dir(rows.sparkSession))
     return rows.checkpoint()
+
+
+def written(rows: DataFrame) -> DataFrame:
+    """As `durable`, for texts: as Parquet they take less room, and later steps read only their columns."""
+    path = session.work_path(rows.sparkSession, f"rows-{uuid.uuid4().hex}")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
