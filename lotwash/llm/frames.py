@@ -41,6 +41,18 @@ def map_batches(rows: DataFrame, work: Callable[[pa.RecordBatch], dict], schema:
     return rows.mapInArrow(run, schema)
 
 
+def unused(rows: DataFrame, *names: str) -> list[str]:
+    """The names, lengthened where `rows` has such a column already."""
+    taken = {column.lower() for column in rows.columns}
+    free = []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        free.append(name)
+    return free
+
+
 def durable(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared checkpoint folder and go on from there.
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwash.llm.components import components
-from lotwash.llm.frames import durable, map_batches, text_bytes
+from lotwash.llm.frames import durable, map_batches, text_bytes, unused
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -217,7 +217,8 @@ def without_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column:
     hashes = _fingerprints(rows, ["id", "file", "place"], shingle_words)
     order = F.struct(F.col("id").isNull().alias("unnamed"), "id", "file", "place")
     firsts = hashes.groupBy("print").agg(F.min(order).alias("first"))
+    in_file, at_place, kept_file, kept_place = unused(docs, "in_file", "at_place", "kept_file", "kept_place")
     kept = (firsts.join(_groups(hashes, max_bits).select("print", "root"), "print").groupBy("root").agg(F.min("first").alias("first"))
-            .select(F.col("first.file").alias("_file"), F.col("first.place").alias("_place")))
-    return (docs.withColumns({"_in_file": file, "_at_place": place})
-            .join(kept, (F.col("_in_file") == F.col("_file")) & (F.col("_at_place") == F.col("_place")), "left_semi").drop("_in_file", "_at_place"))
+            .select(F.col("first.file").alias(kept_file), F.col("first.place").alias(kept_place)))
+    return (docs.withColumns({in_file: file, at_place: place})
+            .join(kept, (F.col(in_file) == F.col(kept_file)) & (F.col(at_place) == F.col(kept_place)), "left_semi").drop(in_file, at_place))
