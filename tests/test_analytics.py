@@ -39,6 +39,13 @@ def test_summarize_makes(spark):
     assert got["B"]["price_stddev"] is None
 
 
+def test_copies_of_a_table_in_one_piece_are_made_by_all_cores(spark):
+    copies = an.replicate(spark.range(1000).coalesce(1), 3)
+    tasks = copies.groupBy(F.spark_partition_id()).count().count()
+    assert tasks >= spark.sparkContext.defaultParallelism
+    assert {r["count"] for r in copies.groupBy("id").count().collect()} == {3} and copies.count() == 3000
+
+
 def test_replicate(spark):
     df = keyed(spark)
     assert an.replicate(df, 0).count() == 0
