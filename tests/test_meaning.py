@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lotwash.functions import meaning
 from lotwash.jobs import landed, outputs
 from lotwash.jobs.params import AS_OF_YEAR
-from lotwash.plans.recovery import latest_lines
+from lotwash.plans.recovery import latest_lines, recover
 
 # Cells made up for the test, after the ways in which feeds write them.
 YEARS = {"2015": 2015, " MY2015": 2015, "２０１５": 2015, "٢٠١٥ model": 2015, "15": 2015, "'15": 2015, "’99": 1999, "26": 2026, "27": 1927, "１５": 2015,
@@ -53,3 +53,13 @@ def test_case_and_a_repeated_delivery_change_no_row(spark, sf001, tmp_path):
     shouted.write.parquet(str(tmp_path / "listing_rows.parquet"))
     keys = lambda folder: sorted(map(tuple, outputs.recovered_listings(spark, folder).select("source_file", "line_no", "year", "price_usd").collect()))
     assert keys(str(tmp_path)) == keys(sf001)
+
+
+def test_repairs_read_stored_lines(spark, sf001, monkeypatch):
+    """Picking each file's latest lines moves all cells; the steps after it don't repeat that."""
+    given = []
+    monkeypatch.setattr(outputs, "recover", lambda lines, *rest: given.append(lines) or recover(lines, *rest))
+    got = outputs.recovered_listings(spark, sf001)
+    assert "Exchange" not in given[0]._jdf.queryExecution().executedPlan().toString()
+    latest = latest_lines(spark.read.parquet(f"{sf001}/listing_rows.parquet"))
+    assert sorted(map(str, given[0].collect())) == sorted(map(str, latest.collect())) and got.count()
