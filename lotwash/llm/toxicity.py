@@ -8,6 +8,7 @@ words it shares n-grams with.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -125,17 +126,29 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_colu
             words = _words(text)
             ids, counts = np.unique(grams(words)[0], return_counts=True) if words else (np.zeros(0, np.int32), np.zeros(0))
             made.append((ids.astype("<i4").tobytes(), (counts / max(1, counts.sum())).astype("<f4").tobytes()))
-        return {"toxic": batch.column("toxic"), "ids": pa.array([x for x, _ in made], pa.binary()), "shares": pa.array([x for _, x in made], pa.binary())}
+        return {"place": batch.column("place"), "toxic": batch.column("toxic"),
+                "ids": pa.array([x for x, _ in made], pa.binary()), "shares": pa.array([x for _, x in made], pa.binary())}
+
+    def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [batch for batch in batches if batch.num_rows]
+        if not held:
+            return
+        toxic = np.concatenate([batch.column("toxic").to_numpy() for batch in held])
+        counted = np.bincount(toxic, minlength=2)
+        weight = np.array([totals.get(k, 0) / max(1, counted[k]) for k in (0, 1)])
+        importance = weight[toxic] * len(toxic) / max(1, (weight * counted).sum())
+        # Views of the batches' own memory, not copies.
+        bags = [(np.frombuffer(i.as_buffer(), "<i4"), np.frombuffer(s.as_buffer(), "<f4"))
+                for batch in held for i, s in zip(batch.column("ids"), batch.column("shares"))]
+        model = train(bags, toxic, importance)
+        yield pa.RecordBatch.from_arrays([pa.array([model.weight.astype("<f8").tobytes()], pa.binary()), pa.array([model.bias])], ["weight", "bias"])
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    found = rows.join(F.broadcast(picked), "id").select("toxic", "text")
-    bags = map_batches(found, bag, "toxic int, ids binary, shares binary").toArrow()
-    toxic = bags.column("toxic").to_numpy()
-    counted = np.bincount(toxic, minlength=2)
-    weight = np.array([totals.get(k, 0) / max(1, counted[k]) for k in (0, 1)])
-    importance = weight[toxic] * len(toxic) / max(1, (weight * counted).sum())
-    return train([(np.frombuffer(i, "<i4"), np.frombuffer(s, "<f4")) for i, s in
-                  zip(bags.column("ids").to_pylist(), bags.column("shares").to_pylist())], toxic, importance)
+    found = rows.join(F.broadcast(picked), "id").select(F.monotonically_increasing_id().alias("place"), "toxic", "text")
+    bags = map_batches(found, bag, "place bigint, toxic int, ids binary, shares binary")
+    # One task trains on the bounded pick, in the table's order; only the model comes to the driver.
+    made = bags.repartition(1).sortWithinPartitions("place").mapInArrow(fitted, "weight binary, bias double").collect()
+    return Model(np.frombuffer(made[0]["weight"], "<f8"), made[0]["bias"]) if made else train([], np.zeros(0), np.zeros(0))
 
 
 class _Scorer:
