@@ -1,16 +1,21 @@
-"""Main text of web pages: article markup first, repeated passages of the site second.
-
-A page that marks its article is read there. Where no markup tells the article from its
-surroundings, the site's suffixes do: the texts around the articles of one site are taken
-as one token stream, and its suffixes are brought together by their first tokens. Suffixes
-that start alike but stand on different pages are template text. What they cover goes; the
-runs that are unique to the page stay. The suffixes are grouped by Spark, so a site of any
-size is compared as a whole.
+"""Main text of web pages: what a site repeats is told from a page's own text, then checked against the markup.
+
+The texts of one site are taken as one token stream, and its suffixes are brought together
+by what they start with. Suffixes that start alike but stand on different pages are text
+that the site repeats. Outside of articles every token starts a suffix; inside of them every
+block does, as articles are kept or left out by whole blocks. Spark groups the suffixes, so
+a site of any size is compared as a whole.
+
+On a page that marks no article, the runs that are unique to the page are its text. Where
+articles are marked, those made up of other pages' articles are teasers if a longer one has
+text of its own; the others are kept whole, with all that they repeat.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
+from hashlib import blake2b
 from html.parser import HTMLParser
 
 import numpy as np
@@ -18,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwash.llm.frames import map_batches, written
+from lotwash.llm.frames import durable, map_batches, written
 from lotwash.llm.word_hashes import run_hashes, word_hashes
 from lotwash.operators.joins import bounded_broadcast
 
@@ -36,23 +41,27 @@ IN_PARAGRAPH = INLINE | VOID - {"hr"} | frozenset("script style noscript templat
 WHITE = re.compile(r"[ \t\n\r\f\v ]+")
 #: Tokens that must repeat in a row on another page.
 RUN_TOKENS = 8
+#: Stands for an article's number where text is in a main element, but in no article.
+MAIN = 1
 
 
 class _Blocks(HTMLParser):
-    """Collects (text, in an article, chrome) for every block of a page."""
+    """Collects (text, article, chrome) for every block of a page."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, bool, bool]] = []
+        self.blocks: list[tuple[str, int, bool]] = []
         self.parts: list[str] = []
-        self.article = 0
+        #: Open main and article elements, each by the number of the outermost article around it, or MAIN.
+        self.article: list[int] = []
+        self.articles = MAIN
         #: Open elements from the one that isn't article text inwards.
         self.chrome: list[str] = []
 
     def flush(self) -> None:
         text = WHITE.sub(" ", "".join(self.parts)).strip(" ")
         if text:
-            self.blocks.append((text, self.article > 0, bool(self.chrome)))
+            self.blocks.append((text, self.article[-1] if self.article else 0, bool(self.chrome)))
         self.parts.clear()
 
     def handle_starttag(self, tag, attrs):
@@ -69,7 +78,11 @@ class _Blocks(HTMLParser):
             self.flush()
             self.chrome.append(tag)
         elif tag in ("article", "main"):
-            self.article += 1
+            around = self.article[-1] if self.article else MAIN
+            if tag == "article" and around == MAIN:
+                self.articles += 1
+                around = self.articles
+            self.article.append(around)
 
     def handle_endtag(self, tag):
         if tag not in INLINE or tag in self.chrome[:1]:
@@ -80,15 +93,15 @@ class _Blocks(HTMLParser):
             return
         if self.chrome and tag not in INLINE and tag not in ("p", "br"):
             self.chrome.clear()  # an element around it ends, and so does all that was left open
-        if tag in ("article", "main") and not self.chrome:
-            self.article = max(0, self.article - 1)
+        if tag in ("article", "main") and not self.chrome and self.article:
+            self.article.pop()
 
     def handle_data(self, data):
         self.parts.append(data)
 
 
-def blocks(html: str | None) -> list[tuple[str, bool, bool]]:
-    """The page's blocks in order: (text, in an article, chrome)."""
+def blocks(html: str | None) -> list[tuple[str, int, bool]]:
+    """The page's blocks in order: (text, number of its article or 0, chrome)."""
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
@@ -96,50 +109,66 @@ def blocks(html: str | None) -> list[tuple[str, bool, bool]]:
     return parser.blocks
 
 
-def _read(batch: pa.RecordBatch) -> dict:
-    """The article of every page that marks one, and the blocks around it; `open` pages leave it to be found."""
-    articles, around, chromes, undecided = [], [], [], []
-    for html in batch.column("html").to_pylist():
-        found = blocks(html)
-        inside = [text for text, article, chrome in found if article and not chrome]
-        outside = [(text, chrome) for text, article, chrome in found if not article]
-        articles.append(" ".join(inside))
-        around.append([text for text, _ in outside])
-        chromes.append([chrome for _, chrome in outside])
-        undecided.append(not inside and not all(chromes[-1]))
-    return {name: batch.column(name) for name in ("key", "id", "url", "host", "page")} | {
-        "article": pa.array(articles, pa.string()), "around": pa.array(around, pa.list_(pa.string())),
-        "chrome": pa.array(chromes, pa.list_(pa.bool_())), "open": pa.array(undecided, pa.bool_())}
+def _parts(html: str | None) -> tuple[list[tuple[str, int]], list[tuple[str, bool]]]:
+    """The page's article blocks with their article's number, and the blocks around them with whether they are chrome."""
+    found = blocks(html)
+    return [(text, article) for text, article, chrome in found if article and not chrome], [(text, chrome) for text, article, chrome in found if not article]
 
 
 def _suffixes(batch: pa.RecordBatch) -> dict:
-    """(host, start, page, key, at): every suffix by a hash of its first tokens; key and at only on open pages."""
-    starts, rows, places = [], [], []
-    for row, (around, undecided) in enumerate(zip(batch.column("around").to_pylist(), batch.column("open").to_pylist())):
-        runs = run_hashes(word_hashes(" ".join(around).encode().split(b" ")), RUN_TOKENS) if around else np.empty(0, np.uint64)
-        if not undecided:
-            runs = np.unique(runs)
-        starts.append(runs.view(np.int64))
-        rows.append(np.full(len(runs), row))
-        places.append(np.arange(len(runs)) if undecided else np.full(len(runs), -1))
-    rows, places = np.concatenate(rows), np.concatenate(places)
-    taken = pa.array(rows)
-    return {"host": batch.column("host").take(taken), "start": np.concatenate(starts), "page": batch.column("page").take(taken),
-            "key": batch.column("key").take(taken), "at": pa.array(places, pa.int32(), mask=places < 0)}
-
-
-def _unique_runs(batch: pa.RecordBatch) -> dict:
-    """The tokens of open pages that no repeated suffix start covers, without those of menus and the like."""
+    """(start, page, key, at): every suffix by a hash of its site and of what it starts with.
+
+    `at` is the token's or the article block's number. It is null where the page has an
+    article and the suffix lies outside of it: such text only shows what others repeat.
+    """
+    starts, rows, places = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    for row, (html, site) in enumerate(zip(batch.column("html").to_pylist(), batch.column("site").to_numpy().view(np.uint64))):
+        inside, around = _parts(html)
+        if around:
+            runs = run_hashes(word_hashes(" ".join(text for text, _ in around).encode().split(b" ")), RUN_TOKENS)
+            if inside:
+                runs = np.unique(runs)
+            starts.append(runs ^ site)
+            places.append(np.full(len(runs), -1) if inside else np.arange(len(runs)))
+            rows.append(np.full(len(runs), row))
+        if inside:
+            starts.append(np.frombuffer(b"".join(blake2b(text.encode(), digest_size=8).digest() for text, _ in inside), np.uint64) ^ ~site)
+            places.append(np.arange(len(inside)))
+            rows.append(np.full(len(inside), row))
+    taken, places = pa.array(np.concatenate(rows)), np.concatenate(places)
+    return {"start": np.concatenate(starts).view(np.int64), "page": batch.column("page").take(taken), "key": batch.column("key").take(taken),
+            "at": pa.array(places, pa.int32(), mask=places < 0)}
+
+
+def _own_articles(inside: list[tuple[str, int]], repeated: set[int]) -> str:
+    """The page's articles without teasers: those that other pages hold, beside a longer one with text of its own."""
+    sizes, own = Counter(), {MAIN}
+    for at, (text, article) in enumerate(inside):
+        sizes[article] += len(text)
+        if at not in repeated:
+            own.add(article)
+    longest = max((sizes[article] for article in own - {MAIN}), default=0)
+    return " ".join(text for text, article in inside if article in own or sizes[article] >= longest)
+
+
+def _unique_runs(around: list[tuple[str, bool]], repeated: list[int]) -> str:
+    """The tokens that no repeated suffix start covers, without those of menus and the like."""
+    words = [text.split(" ") for text, _ in around]
+    edges = np.zeros(sum(map(len, words)) + 1, np.int64)
+    at = np.asarray(repeated, np.int64)
+    np.add.at(edges, at, 1)
+    np.add.at(edges, at + RUN_TOKENS, -1)
+    gone = np.cumsum(edges[:-1]) > 0
+    gone |= np.repeat(np.asarray([chrome for _, chrome in around], bool), [len(block) for block in words])
+    return " ".join(word for word, out in zip((w for block in words for w in block), gone) if not out)
+
+
+def _texts(batch: pa.RecordBatch) -> dict:
+    """The main text of every page, from its blocks and the places of what its site repeats."""
     texts = []
-    for around, chrome, places in zip(*(batch.column(name).to_pylist() for name in ("around", "chrome", "places"))):
-        words = [block.split(" ") for block in around]
-        edges = np.zeros(sum(map(len, words)) + 1, np.int64)
-        at = np.asarray(places or [], np.int64)
-        np.add.at(edges, at, 1)
-        np.add.at(edges, at + RUN_TOKENS, -1)
-        gone = np.cumsum(edges[:-1]) > 0
-        gone |= np.repeat(np.asarray(chrome, bool), [len(block) for block in words])
-        texts.append(" ".join(word for word, out in zip((w for block in words for w in block), gone) if not out))
+    for html, places in zip(batch.column("html").to_pylist(), batch.column("places").to_pylist()):
+        inside, around = _parts(html)
+        texts.append(_own_articles(inside, set(places or [])) if inside else _unique_runs(around, places or []))
     return {"id": batch.column("id"), "url": batch.column("url"), "text": pa.array(texts, pa.string())}
 
 
@@ -150,19 +179,16 @@ def main_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "u
     comments are left out, wherever they stand. Null and empty pages, and pages without
     main text, give an empty text. Pages without a host count as one site. Repeated rows
     are read each; rows that share id and address are one page, so they don't make each
-    other's text a repeat. What repeats inside a marked article stays. An empty table gives
-    an empty result; other columns are ignored.
+    other's text a repeat. What repeats inside a marked article stays; a whole article goes
+    if all its blocks stand in articles of other pages and the page has a longer one with a
+    block of its own. An empty table gives an empty result; other columns are ignored.
     """
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_column), F.lit("")), r"^(?:\w+:)?//([^/?#]*)", 1))
-    rows = pages.select(F.monotonically_increasing_id().alias("key"), F.col(id_column).cast("bigint").alias("id"), F.col(url_column).alias("url"),
-                        F.col(html_column).alias("html"), host.alias("host"), F.xxhash64(F.col(id_column).cast("bigint"), url_column).alias("page"))
-    read = written(map_batches(rows, _read, "key bigint, id bigint, url string, host string, page bigint, article string, around array<string>, chrome array<boolean>, open boolean"))
-
-    # Only sites with open pages need their suffixes.
-    sites = read.where("open").select("host").distinct()
-    suffixes = map_batches(read.join(bounded_broadcast(sites, sites.count()), "host", "left_semi").select("host", "page", "key", "around", "open"), _suffixes,
-                           "host string, start bigint, page bigint, key bigint, at int")
-    repeated = suffixes.groupBy("host", "start").agg(F.min("page").alias("low"), F.max("page").alias("high")).where("low < high")
-    places = suffixes.where("at is not null").join(repeated, ["host", "start"]).groupBy("key").agg(F.collect_list("at").alias("places"))
-    found = map_batches(read.where("open").join(places, "key", "left").select("id", "url", "around", "chrome", "places"), _unique_runs, "id bigint, url string, text string")
-    return read.where("not open").select("id", "url", F.col("article").alias("text")).union(found)
+    page = [F.col(id_column).cast("bigint"), F.col(url_column)]
+    rows = pages.select(page[0].alias("id"), page[1].alias("url"), F.col(html_column).alias("html"), F.xxhash64(host).alias("site"),
+                        F.xxhash64(*page).alias("page"), F.xxhash64(*page, html_column).alias("key"))
+    # Pages are read twice, which takes less room than keeping their blocks between the steps.
+    suffixes = written(map_batches(rows.select("html", "site", "page", "key"), _suffixes, "start bigint, page bigint, key bigint, at int"))
+    repeated = suffixes.groupBy("start").agg(F.min("page").alias("low"), F.max("page").alias("high")).where("low < high").select("start")
+    places = durable(suffixes.where("at is not null").join(repeated, "start").groupBy("key").agg(F.collect_list("at").alias("places")))
+    return map_batches(rows.select("id", "url", "html", "key").join(bounded_broadcast(places, places.count()), "key", "left"), _texts, "id bigint, url string, text string")
